@@ -46,3 +46,19 @@ def resolve_tree(nodes: DataFrame, id_col: str = "category_id", parent_col: str
         F.col("path"),
         F.col("level").isNull().alias("is_orphan"),
     )
+
+
+def descendants(nodes: DataFrame, roots: DataFrame, id_col: str = "category_id",
+                parent_col: str = "parent_id") -> DataFrame:
+    """Ids of ``roots`` and of every node below them (one join per tree level)."""
+    found = roots.select(id_col).distinct()
+    frontier = found
+    edges = nodes.select(id_col, parent_col).filter(F.col(parent_col).isNotNull())
+    for _ in range(nodes.count()):
+        children = (edges.join(frontier.select(F.col(id_col).alias(parent_col)), parent_col)
+                    .select(id_col).join(found, id_col, "left_anti").distinct().cache())
+        if children.isEmpty():
+            break
+        found = found.unionByName(children)
+        frontier = children
+    return found
