@@ -10,3 +10,14 @@ The package is organised by what a module does:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+try:
+    # Ship this package's functions to Python workers by value, so pandas UDFs
+    # work on executors where the package is not installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
