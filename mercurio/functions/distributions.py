@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -179,19 +180,19 @@ def per_arm_for_power(effect: float, power: float = 0.8, alpha: float = 0.05) ->
     return 0.5 * (lo + hi)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def t_ppf(p: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([t_ppf_scalar(float(a), float(b)) if pd.notna(a) and pd.notna(b) else None
                       for a, b in zip(p, df)], dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def t_power(d: pd.Series, n: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([one_sided_t_power(float(a), float(b), float(c)) if pd.notna(a) and pd.notna(b) else None
                       for a, b, c in zip(d, n, alpha)], dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def t_sample_size(effect: pd.Series, power: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([per_arm_for_power(float(e), float(p), float(a)) for e, p, a in zip(effect, power, alpha)],
                      dtype="float64")

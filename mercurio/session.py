@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "mercurio.workspace.dir"
 
 
-def build_session(app_name: str = "mercurio", master: str | None = None, partitions: int | None = None) -> SparkSession:
+def build_session(app_name: str = "mercurio", master: str | None = None, partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,8 @@ def build_session(app_name: str = "mercurio", master: str | None = None, partiti
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
