@@ -64,13 +64,13 @@ FROM vo GROUP BY 1"""
 def central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and mode (smallest of the most frequent) of unit price over unique lines."""
     lines = facts.unique_lines(Tables(spark, data_dir).order_lines).filter(F.col("unit_price").isNotNull())
-    mean = lines.agg(F.avg(F.col("unit_price").cast("double")).alias("mean"))
-    median = exact_quantiles(lines, "unit_price", {"median": 0.5})
+    mean = lines.agg(F.avg(F.col("unit_price").cast("double")).alias("mean")).first()["mean"]
+    median = exact_quantiles(lines, "unit_price", {"median": 0.5}).first()["median"]
     counts = lines.groupBy("unit_price").agg(F.count(F.lit(1)).alias("c"))
-    mode = counts.agg(F.min_by(F.struct("unit_price", "c"), F.struct(-F.col("c"), F.col("unit_price"))).alias("m"))
-    k = F.lit(1)
-    return (mean.withColumn("_k", k).join(median.withColumn("_k", k), "_k").join(mode.withColumn("_k", k), "_k")
-            .select("mean", "median", F.col("m.unit_price").alias("mode"), F.col("m.c").alias("mode_count")))
+    mode = counts.agg(F.min_by(F.struct("unit_price", "c"), F.struct(-F.col("c"), F.col("unit_price"))).alias("m")).first()["m"]
+    return spark.createDataFrame(
+        [(mean, median, mode["unit_price"] if mode else None, mode["c"] if mode else None)],
+        "mean double, median double, mode decimal(10,2), mode_count bigint")
 
 
 CENTRAL_TENDENCY_SQL = with_(UNIQUE_LINES) + """,
@@ -86,9 +86,11 @@ def _shape(v: DataFrame, by: list[str]) -> DataFrame:
     m = g.agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
               F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"),
               F.variance("value").alias("_var"))
-    q = exact_quantiles(v, "value", {"median": 0.5}, by)
-    m = m.join(q.drop("n") if by else q.withColumn("_k", F.lit(1)), by if by else [],
-               "inner") if by else m.join(q, how="inner")
+    if by:
+        m = m.join(exact_quantiles(v, "value", {"median": 0.5}, by).drop("n"), by)
+    else:
+        median = exact_quantiles(v, "value", {"median": 0.5}).first()
+        m = m.withColumn("median", F.lit(median["median"] if median else None).cast("double"))
     n = F.col("n").cast("double")
     ok = (F.col("n") >= 4) & (F.col("_var") > 0)
     skew = F.when(ok, bias_corrected_skewness(F.col("_g1"), n))

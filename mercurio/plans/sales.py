@@ -118,15 +118,14 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     by_region = (lines.groupBy(F.trim("shipping_region").alias("region")).agg(F.sum("net").alias("sales"))
                  .filter(F.col("region").isNotNull())
                  .orderBy(F.col("sales").desc_nulls_last(), F.col("region")).limit(1))
-    top_cat = by_cat.agg(F.first("category_id").alias("top_category_id"), F.first("sales").alias("top_category_sales"))
-    top_reg = by_region.agg(F.first("region").alias("top_region"))
-    one = totals.withColumn("_k", F.lit(1))
-    return (one.join(top_cat.withColumn("_k", F.lit(1)), "_k", "left")
-            .join(top_reg.withColumn("_k", F.lit(1)), "_k", "left")
-            .select("total_sales", "orders",
-                    (F.col("total_sales").cast("double") / F.col("orders")).alias("mean_ticket"),
-                    F.col("top_category_id").cast("int"), F.col("top_category_sales").cast(MONEY_SUM),
-                    "top_region"))
+    tot = totals.first()
+    cat = by_cat.first()
+    reg = by_region.first()
+    row = (tot["total_sales"], tot["orders"],
+           float(tot["total_sales"]) / tot["orders"] if tot["orders"] and tot["total_sales"] is not None else None,
+           cat["category_id"] if cat else None, cat["sales"] if cat else None, reg["region"] if reg else None)
+    return spark.createDataFrame([row], "total_sales decimal(38,2), orders bigint, mean_ticket double, "
+                                        "top_category_id int, top_category_sales decimal(38,2), top_region string")
 
 
 EXECUTIVE_SUMMARY_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES) + """,
