@@ -113,12 +113,13 @@ def daily_metrics_report(t: Tables) -> DataFrame:
 
 
 def daily_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the stored daily sales aggregate, replacing only the days recomputed."""
+    """Refresh the stored daily sales aggregate, replacing only the days recomputed; returns those rows."""
     use_utc(spark)
     report = daily_metrics_report(Tables(spark, data_dir))
     # aggregated rows of one day are few (categories x regions), so one file per day
-    stored = refresh_partitions(report.repartition("day"), target or fresh_location(spark, "daily_metrics"), ["day"])
-    return stored.select("day", "category_id", "region", "sales_total", "orders_total", "customers", "conversion_rate")
+    report = report.repartition("day").cache()
+    refresh_partitions(report, target or fresh_location(spark, "daily_metrics"), ["day"], read_back=False)
+    return report.select("day", "category_id", "region", "sales_total", "orders_total", "customers", "conversion_rate")
 
 
 def partition_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +152,15 @@ FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updat
 
 CLUSTERED_ORDERS_WRITE_SQL = """
 SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1"""
+
+DAILY_METRICS_REFRESH_SQL = """
+WITH cur AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+ln AS (SELECT DISTINCT * FROM order_lines),
+j AS (SELECT CAST(o.order_ts AT TIME ZONE 'UTC' AS DATE) AS day, p.category_id, trim(o.shipping_region) AS region, o.order_id,
+             o.customer_id, l.quantity * l.unit_price - l.discount_amount + l.tax_amount + l.shipping_cost AS net
+      FROM ln l JOIN cur o USING (order_id) JOIN products p USING (product_id)
+      WHERE p.category_id IS NOT NULL AND o.shipping_region IS NOT NULL)
+SELECT day, category_id, region, CAST(sum(net) AS DECIMAL(38,2)) AS sales_total, count(DISTINCT order_id) AS orders_total,
+       count(DISTINCT customer_id) AS customers,
+       CASE WHEN count(DISTINCT customer_id) > 0 THEN count(DISTINCT order_id) / count(DISTINCT customer_id) END AS conversion_rate
+FROM j GROUP BY 1, 2, 3"""

@@ -57,7 +57,7 @@ def store_and_read(df: DataFrame, path: str, **kwargs) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def refresh_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def refresh_partitions(df: DataFrame, path: str, partition_by: Sequence[str], read_back: bool = True) -> DataFrame | None:
     """Replace only the partitions present in ``df``; other partitions of ``path`` stay."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -66,7 +66,7 @@ def refresh_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if read_back else None
 
 
 def publish_version(df: DataFrame, base: str, audit: Callable[[DataFrame], None] | None = None) -> str:
