@@ -238,3 +238,61 @@ SELECT o.customer_id, o.orders, s.subscriptions FROM
   (SELECT customer_id, count(DISTINCT order_id) AS orders FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1) o
 JOIN (SELECT user_id AS customer_id, count(DISTINCT subscription_id) AS subscriptions FROM subscriptions GROUP BY 1) s
 USING (customer_id)"""
+
+
+def rfm_segments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 per customer against quintile cut points."""
+    import datetime as dt
+
+    from ..operators.ranks import exact_quantiles
+
+    use_utc(spark)
+    as_of = as_of or dt.date(2026, 1, 1)
+    t = Tables(spark, data_dir)
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines).filter(F.col("customer_id").isNotNull())
+    per = orders.groupBy("customer_id").agg(
+        F.datediff(F.lit(as_of), F.max(F.to_date("order_ts"))).alias("recency_days"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY_SUM).alias("monetary")).cache()
+    cuts = {"c1": 0.2, "c2": 0.4, "c3": 0.6, "c4": 0.8}
+
+    def score(col: str):
+        q = exact_quantiles(per, col, cuts).first()
+        return sum((F.lit(q[k]) < F.col(col).cast("double")).cast("int") for k in cuts) if q else F.lit(0)
+
+    return per.select(
+        "customer_id", F.col("recency_days").cast("int"), "frequency", "monetary",
+        (F.lit(5) - score("recency_days")).alias("r_score"), (F.lit(1) + score("frequency")).alias("f_score"),
+        (F.lit(1) + score("monetary")).alias("m_score")).withColumn(
+        "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+
+
+def subscription_command_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Validate subscription requests in order (user, plan, payment); rejections stored, acceptances emitted."""
+    t = Tables(spark, data_dir)
+    base = target or fresh_location(spark, "subscription_commands")
+    subs = t.subscriptions.dropDuplicates(["subscription_id"])
+    users = t.shoppers.select(F.col("customer_id").alias("user_id")).distinct().withColumn("_user", F.lit(True))
+    plans = F.broadcast(t.plans.select("plan_id", F.col("available").alias("_available")))
+    j = subs.join(users, "user_id", "left").join(plans, "plan_id", "left")
+    outcome = (F.when(F.col("_user").isNull(), "unknown_user")
+               .when(~F.coalesce(F.col("_available"), F.lit(False)), "plan_unavailable")
+               .when(~F.coalesce(F.col("payment_status") == "approved", F.lit(False)), "payment_failed")
+               .otherwise("accepted"))
+    checked = j.withColumn("outcome", outcome).cache()
+    checked.filter(F.col("outcome") != "accepted").select("subscription_id", "user_id", "plan_id", "outcome") \
+        .write.mode("overwrite").parquet(f"{base}/rejections")
+    checked.filter(F.col("outcome") == "accepted").select(
+        "subscription_id", "user_id", "plan_id", F.lit("subscription_created").alias("event_type"),
+        F.col("created_at").alias("event_time")).write.mode("overwrite").parquet(f"{base}/events")
+    return checked.select("subscription_id", "user_id", "plan_id", "outcome")
+
+
+SUBSCRIPTION_COMMAND_VALIDATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions)
+SELECT s.subscription_id, s.user_id, s.plan_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM shoppers sh WHERE sh.customer_id = s.user_id) THEN 'unknown_user'
+            WHEN NOT coalesce((SELECT bool_or(available) FROM plans p WHERE p.plan_id = s.plan_id), false) THEN 'plan_unavailable'
+            WHEN NOT coalesce(s.payment_status = 'approved', false) THEN 'payment_failed'
+            ELSE 'accepted' END AS outcome
+FROM s"""
