@@ -40,7 +40,7 @@ def _ranked(df: DataFrame, value: str, by: Sequence[str], buckets: int | None):
     nb = buckets or _bucket_count(df)
     probs = [i / nb for i in range(1, nb)]
     cuts = sorted({c for c in counts.approxQuantile("_v", probs, 1.0 / (4 * nb)) if c == c})
-    splits = [float("-inf")] + cuts + [float("inf")]
+    splits = [float("-inf")] + (cuts or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(counts)
     local = bucketed.withColumn(
         "_local", F.coalesce(F.sum("cnt").over(
