@@ -23,9 +23,11 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: str | Column, *, e
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
-    payload = F.struct(*[F.col(c) for c in df.columns])
-    pick = F.min_by(payload, order_col) if earliest else F.max_by(payload, order_col)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
+    pick = F.min_by if earliest else F.max_by
+    # one max_by per column: fixed-width columns keep a fixed-width buffer, so
+    # the aggregate stays hash-based; tied rows are identical, so the columns agree
+    values = [pick(F.col(c), order_col).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*values).select(*df.columns)
 
 
 def distinct_on(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

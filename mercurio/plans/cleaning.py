@@ -39,7 +39,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str, target: str | None = N
     lines = raw.distinct()
     median = exact_quantiles(lines.filter(F.col("unit_price").isNotNull()), "unit_price", {"m": 0.5}).first()
     median_price = median["m"] if median else None
-    dates = facts.current_orders(t.shop_orders).select("order_id", F.to_date("order_ts").alias("sale_date"))
+    dates = facts.current_orders(t.shop_orders, "order_ts").select("order_id", F.to_date("order_ts").alias("sale_date"))
     cleaned = (lines.withColumn("unit_price", F.coalesce(F.col("unit_price").cast("double"), F.lit(median_price)))
                .withColumn("quantity", F.coalesce(F.col("quantity"), F.lit(1)))
                .filter(F.col("product_id").isNotNull())

@@ -96,7 +96,7 @@ FROM shp LEFT JOIN pc USING (customer_id)"""
 def purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-or-repeat and VIP flags for every current order."""
     t = Tables(spark, data_dir)
-    orders = facts.current_orders(t.shop_orders).select("order_id", "customer_id", "order_ts")
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").select("order_id", "customer_id", "order_ts")
     firsts = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.min_by("order_id", F.struct("order_ts", "order_id")).alias("order_id"))
               .select("order_id", F.lit(True).alias("_first")))
@@ -126,7 +126,7 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     per_order = facts.unique_lines(t.order_lines).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(line_gross()).alias("gross"))
-    orders = facts.current_orders(t.shop_orders).select("order_id", "customer_id").join(per_order, "order_id", "left")
+    orders = facts.current_orders(t.shop_orders, "customer_id").select("order_id", "customer_id").join(per_order, "order_id", "left")
     per_customer = orders.groupBy("customer_id").agg(
         F.sum(F.coalesce(F.col("n_lines"), F.lit(1))).alias("joined_rows"),
         F.count(F.lit(1)).alias("orders"), F.sum("gross").alias("revenue"))
@@ -147,7 +147,7 @@ GROUP BY 1 HAVING sum(l.quantity * l.unit_price) > 0"""
 def _buyers(t: Tables, lines: DataFrame, columns: list[str]) -> DataFrame:
     """Current shoppers with at least one current order among the given lines."""
     order_ids = lines.select("order_id").distinct()
-    customers = (facts.current_orders(t.shop_orders).join(order_ids, "order_id")
+    customers = (facts.current_orders(t.shop_orders, "customer_id").join(order_ids, "order_id")
                  .select("customer_id").filter(F.col("customer_id").isNotNull()).distinct())
     return facts.current_shoppers(t.shoppers).join(customers, "customer_id", "left_semi").select(*columns)
 

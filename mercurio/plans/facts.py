@@ -25,12 +25,26 @@ from ..operators.versions import latest_by
 from ..sources.tables import REFERENCE_ROW_BOUNDS
 
 
-def current_orders(shop_orders: DataFrame) -> DataFrame:
-    return latest_by(shop_orders, "order_id", "updated_at")
+def _pruned(df: DataFrame, key: str, columns) -> DataFrame:
+    """Keep only the key, the version column and ``columns`` before picking versions.
 
+    The version pick packs the kept columns into one struct, which hides them
+    from column pruning; selecting first keeps the scan narrow.
+    """
+    if not columns:
+        return df
+    keep = [key, "updated_at", *[c for c in columns if c not in (key, "updated_at")]]
+    return df.select(*keep)
 
-def current_shoppers(shoppers: DataFrame) -> DataFrame:
-    return latest_by(shoppers, "customer_id", "updated_at")
+
+def current_orders(shop_orders: DataFrame, *columns: str) -> DataFrame:
+    """Per order_id the version with the greatest updated_at (optionally only some columns)."""
+    return latest_by(_pruned(shop_orders, "order_id", columns), "order_id", "updated_at")
+
+
+def current_shoppers(shoppers: DataFrame, *columns: str) -> DataFrame:
+    """Per customer_id the version with the greatest updated_at (optionally only some columns)."""
+    return latest_by(_pruned(shoppers, "customer_id", columns), "customer_id", "updated_at")
 
 
 def unique_lines(order_lines: DataFrame) -> DataFrame:
@@ -45,15 +59,17 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_value(shop_orders: DataFrame, order_lines: DataFrame, *, how: str = "left") -> DataFrame:
+def orders_with_value(shop_orders: DataFrame, order_lines: DataFrame, *, how: str = "left",
+                      columns: tuple[str, ...] = ()) -> DataFrame:
     """Current orders with their order value (``how='inner'`` keeps only orders that have lines)."""
     totals = order_totals(unique_lines(order_lines))
-    return current_orders(shop_orders).join(totals, "order_id", how)
+    return current_orders(shop_orders, *columns).join(totals, "order_id", how)
 
 
 def valued_orders(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Current orders that have a non-NULL value, with ``value`` as a double for statistics."""
-    return (orders_with_value(shop_orders, order_lines, how="inner")
+    return (orders_with_value(shop_orders, order_lines, how="inner", columns=("channel", "customer_id", "order_ts",
+                                                                         "shipping_region"))
             .filter(F.col("order_value").isNotNull())
             .withColumn("value", F.col("order_value").cast("double")))
 

@@ -100,7 +100,7 @@ def partition_retention(spark: SparkSession, data_dir: str, as_of: dt.date = dt.
 
 def daily_metrics_report(t: Tables) -> DataFrame:
     lines = facts.unique_lines(t.order_lines).join(
-        facts.current_orders(t.shop_orders).select("order_id", "customer_id", "order_ts", "shipping_region"), "order_id")
+        facts.current_orders(t.shop_orders, "customer_id", "order_ts", "shipping_region").select("order_id", "customer_id", "order_ts", "shipping_region"), "order_id")
     products = bounded_broadcast(t.products.select("product_id", "category_id"), REFERENCE_ROW_BOUNDS["products"])
     joined = lines.join(products, "product_id").select(
         F.to_date("order_ts").alias("day"), "category_id", F.trim("shipping_region").alias("region"), "order_id",

@@ -34,13 +34,15 @@ def _order_net(lines: DataFrame) -> DataFrame:
 
 def _orders_with_net(t: Tables) -> DataFrame:
     """Current orders that have at least one unique line, with their net."""
-    return facts.current_orders(t.shop_orders).join(_order_net(facts.unique_lines(t.order_lines)), "order_id")
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts", "channel")
+    return orders.join(_order_net(facts.unique_lines(t.order_lines)), "order_id")
 
 
 # ---------------------------------------------------------------- executive dashboard
 
 def executive_dashboard_report(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    orders = facts.current_orders(shop_orders).join(_order_net(facts.unique_lines(order_lines)), "order_id")
+    orders = facts.current_orders(shop_orders, "customer_id", "order_ts").join(
+        _order_net(facts.unique_lines(order_lines)), "order_id")
     monthly = orders.groupBy(F.year("order_ts").alias("year"), F.month("order_ts").alias("month")).agg(
         F.sum("net").cast(MONEY_SUM).alias("monthly_revenue"),
         F.countDistinct("customer_id").alias("active_customers"),
@@ -105,7 +107,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, data_dir)
     lines = facts.unique_lines(t.order_lines).join(
-        facts.current_orders(t.shop_orders).select("order_id", "shipping_region"), "order_id")
+        facts.current_orders(t.shop_orders, "shipping_region"), "order_id")
     lines = lines.withColumn("net", line_net())
     totals = lines.agg(F.sum("net").cast(MONEY_SUM).alias("total_sales"),
                        F.countDistinct("order_id").alias("orders"))
@@ -241,7 +243,7 @@ def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, data_dir)
     lines = facts.unique_lines(t.order_lines).join(
-        facts.current_orders(t.shop_orders).select("order_id"), "order_id")
+        facts.current_orders(t.shop_orders, "order_id").select("order_id"), "order_id")
     by_product = lines.groupBy("product_id").agg(F.sum(line_net()).alias("net"))
     tops = facts.product_top_category(t.products, t.categories)
     names = F.broadcast(t.categories.select(F.col("category_id").alias("top_category_id"), "name"))
@@ -264,7 +266,7 @@ FROM s JOIN categories c USING (category_id)"""
 def _monthly_top_category_actuals(t: Tables) -> DataFrame:
     """month, category_id (top level), actual net sales of current orders."""
     lines = facts.unique_lines(t.order_lines).join(
-        facts.current_orders(t.shop_orders).select("order_id", "order_ts"), "order_id")
+        facts.current_orders(t.shop_orders, "order_ts").select("order_id", "order_ts"), "order_id")
     by_month_product = lines.groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month"), "product_id").agg(
         F.sum(line_net()).alias("net"))
     tops = facts.product_top_category(t.products, t.categories)
@@ -344,7 +346,8 @@ def product_performance(spark: SparkSession, data_dir: str, year: int = 2025) ->
     """Per product for one year: units, revenue, mean price, buyers and revenue rank in its category."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    orders = facts.current_orders(t.shop_orders).filter(F.year("order_ts") == year).select("order_id", "customer_id")
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").filter(F.year("order_ts") == year).select(
+        "order_id", "customer_id")
     lines = facts.unique_lines(t.order_lines).join(orders, "order_id")
     per_product = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
@@ -374,7 +377,7 @@ FROM pp JOIN products p USING (product_id)"""
 # ---------------------------------------------------------------- segment reports
 
 def _customer_segments(t: Tables) -> DataFrame:
-    shoppers = facts.current_shoppers(t.shoppers)
+    shoppers = facts.current_shoppers(t.shoppers, "segment")
     return shoppers.select("customer_id", facts.segment_label().alias("segment")).filter(F.col("segment").isNotNull())
 
 
@@ -383,7 +386,7 @@ def quarterly_segment_sales(spark: SparkSession, data_dir: str, year: int = 2025
     """Lines with net above 100 by quarter and segment for one year: count, net total, mean margin."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    orders = facts.current_orders(t.shop_orders).filter(F.year("order_ts") == year).select(
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").filter(F.year("order_ts") == year).select(
         "order_id", "customer_id", F.quarter("order_ts").alias("quarter"))
     lines = (facts.unique_lines(t.order_lines).join(orders, "order_id")
              .withColumn("net", line_net()).filter(F.col("net") > 100).withColumn("margin", line_margin()))
@@ -414,7 +417,7 @@ FROM x WHERE net > 100 GROUP BY 2, 3"""
 
 
 def monthly_segment_sales_report(t: Tables) -> DataFrame:
-    orders = facts.current_orders(t.shop_orders).select(
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").select(
         "order_id", "customer_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month"))
     lines = facts.unique_lines(t.order_lines).join(orders, "order_id").withColumn("margin", line_margin())
     per_customer = lines.groupBy("customer_id", "year", "month").agg(
@@ -449,7 +452,7 @@ def _named_sales(t: Tables, orders: DataFrame, measure) -> DataFrame:
     lines = facts.unique_lines(t.order_lines).join(orders.select("order_id", "customer_id"), "order_id")
     per_pair = lines.withColumn("_v", measure).groupBy("customer_id", "product_id").agg(
         F.sum("_v").alias("s"), F.count("_v").alias("n"))
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", F.col("full_name").alias("customer_name"))
+    shoppers = facts.current_shoppers(t.shoppers, "full_name").select("customer_id", F.col("full_name").alias("customer_name"))
     products = bounded_broadcast(t.products.select("product_id", F.col("name").alias("product_name"), "category_id"),
                                  REFERENCE_ROW_BOUNDS["products"])
     cats = F.broadcast(t.categories.select("category_id", F.col("name").alias("category_name")))
@@ -464,7 +467,7 @@ def normalized_sales_report(spark: SparkSession, data_dir: str, start: dt.date =
     """Gross sales total and mean per customer, product and category name within a date range."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    orders = facts.current_orders(t.shop_orders).filter(F.to_date("order_ts").between(F.lit(start), F.lit(end)))
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").filter(F.to_date("order_ts").between(F.lit(start), F.lit(end)))
     return _named_sales(t, orders, line_gross())
 
 
@@ -481,7 +484,7 @@ def dimensional_sales_report(spark: SparkSession, data_dir: str, year: int = 202
     """Net sales total and mean per customer, product and category name for one year."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    orders = facts.current_orders(t.shop_orders).filter(F.year("order_ts") == year)
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").filter(F.year("order_ts") == year)
     return _named_sales(t, orders, line_net())
 
 
@@ -502,7 +505,7 @@ def rolling_anomalies(spark: SparkSession, data_dir: str, window: int = 7, k: fl
     use_utc(spark)
     t = Tables(spark, data_dir)
     lines = facts.unique_lines(t.order_lines).join(
-        facts.current_orders(t.shop_orders).select("order_id", F.to_date("order_ts").alias("day")), "order_id")
+        facts.current_orders(t.shop_orders, "order_ts").select("order_id", F.to_date("order_ts").alias("day")), "order_id")
     daily = lines.groupBy("day").agg(F.sum(line_net()).alias("sales"))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
