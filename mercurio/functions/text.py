@@ -28,3 +28,8 @@ def words(col: Column | str) -> Column:
     """Lower-cased words: the text split at every character that is not a letter or digit."""
     c = F.col(col) if isinstance(col, str) else col
     return F.filter(F.split(F.lower(c), r"[^\p{L}\p{Nd}]+"), lambda w: F.length(w) > 0)
+
+
+def json_field(name: str, col: str = "properties") -> Column:
+    """A top-level field of a JSON object column as text; NULL when the text is not valid JSON."""
+    return F.when(F.try_parse_json(F.col(col)).isNotNull(), F.get_json_object(F.col(col), f"$.{name}"))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import json_field
 from ..functions.distributions import normal_sf, t_power, t_ppf, t_sample_size, t_sf
 from ..operators.versions import latest_by
 from ..sources.tables import Tables
@@ -31,7 +32,7 @@ def clean_events(user_events: DataFrame) -> DataFrame:
 
 def json_number(field: str) -> F.Column:
     """A numeric JSON field of ``properties``; numeric strings count, anything else is NULL."""
-    return F.expr(f"try_cast(get_json_object(properties, '$.{field}') AS double)")
+    return json_field(field).try_cast("double")
 
 
 def user_outcomes(user_events: DataFrame, experiments: Sequence[str] = EXPERIMENTS) -> DataFrame:
@@ -39,8 +40,7 @@ def user_outcomes(user_events: DataFrame, experiments: Sequence[str] = EXPERIMEN
     ev = clean_events(user_events).filter(F.col("user_id").isNotNull())
     exposures = ev.filter(F.col("event_type") == "exposure").select(
         "user_id", "event_time",
-        F.get_json_object("properties", "$.experiment").alias("experiment"),
-        F.get_json_object("properties", "$.variant").alias("variant")).filter(
+        json_field("experiment").alias("experiment"), json_field("variant").alias("variant")).filter(
         F.col("experiment").isin(list(experiments)) & F.col("variant").isin("A", "B"))
     arms = (exposures.groupBy("experiment", "user_id").agg(
         F.countDistinct("variant").alias("_arms"), F.min("variant").alias("variant"),
