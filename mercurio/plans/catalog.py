@@ -176,3 +176,30 @@ FACT_MEASURES_SQL = with_(UNIQUE_LINES) + """
 SELECT line_id, CAST(quantity * unit_price AS DECIMAL(21,2)) AS gross,
        CAST(quantity * unit_price - discount_amount + shipping_cost + tax_amount AS DECIMAL(24,2)) AS net,
        CAST((quantity * unit_price - discount_amount - shipping_cost) * 0.3 AS DECIMAL(25,3)) AS margin FROM ln"""
+
+
+LOW_STOCK_ALERTS_SQL = """
+WITH p AS (SELECT payload_id, received_at, body FROM stock_payloads
+           WHERE json_valid(body) AND json_extract_string(body, '$.status') = 'ok'),
+e AS (SELECT p.received_at, CAST(u.i AS BIGINT) AS idx,
+             TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].id') AS BIGINT) AS product_id,
+             TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].stock') AS BIGINT) AS stock
+      FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(json_extract(p.body, '$.data')) AS BIGINT))) AS i) u),
+l AS (SELECT product_id, stock, received_at FROM e WHERE stock IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, idx DESC) = 1)
+SELECT pr.product_id, pr.name, CAST(coalesce(l.stock, pr.stock_quantity) AS INT) AS stock, pr.min_stock,
+       CASE WHEN l.stock IS NOT NULL THEN 'feed' ELSE 'catalog' END AS stock_source, l.received_at AS reported_at
+FROM products pr LEFT JOIN l USING (product_id)
+WHERE coalesce(l.stock, pr.stock_quantity) < pr.min_stock"""
+
+ORDER_PRODUCT_LISTS_SQL = """
+SELECT order_id, list(product_id ORDER BY line_no, line_id) AS products FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1"""
+
+CATEGORY_HIERARCHY_SQL = """
+WITH RECURSIVE t AS (
+  SELECT category_id, 1 AS level, category_id AS top, name AS path FROM categories WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.category_id, t.level + 1, t.top, t.path || ' > ' || c.name FROM categories c JOIN t ON c.parent_id = t.category_id
+  WHERE t.level < 1000)
+SELECT c.category_id, c.parent_id, CAST(t.level AS INT) AS level, t.top AS top_category_id, t.path, t.level IS NULL AS is_orphan
+FROM categories c LEFT JOIN t USING (category_id)"""

@@ -18,6 +18,7 @@ from ..operators.versions import latest_by
 from ..session import fresh_location, use_utc
 from ..sources.tables import Tables
 from . import facts
+from .oracle_sql import CURRENT_SHOPPERS, with_
 from .storage import store_and_read
 
 log = logging.getLogger(__name__)
@@ -145,3 +146,42 @@ def customer_finance_by_age_band(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("age_band", "customers", *[F.round(c, 2).alias(c) for c in
                                                  ["income_mean", "income_median", "income_sd", "savings_mean",
                                                   "savings_ratio_mean"]])
+
+
+CLEAN_ORDER_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+m AS (SELECT quantile_cont(CAST(unit_price AS DOUBLE), 0.5) AS med FROM d WHERE unit_price IS NOT NULL),
+cur AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+c AS (SELECT d.line_id, d.order_id, d.product_id, coalesce(CAST(d.unit_price AS DOUBLE), m.med) AS unit_price,
+             coalesce(d.quantity, 1) AS quantity, CAST(cur.order_ts AT TIME ZONE 'UTC' AS DATE) AS sale_date
+      FROM d CROSS JOIN m JOIN cur ON cur.order_id = d.order_id WHERE d.product_id IS NOT NULL)
+SELECT line_id, order_id, product_id, unit_price, CAST(quantity AS INT) AS quantity, sale_date, unit_price * quantity AS total FROM c"""
+
+_REPAIRED_SQL = """r AS (
+  SELECT customer_id, phone, registered_at,
+         CASE WHEN TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80 THEN TRY_CAST(trim(age) AS INT) END AS age,
+         coalesce(TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80, false) AS age_valid,
+         CASE WHEN monthly_income >= 0 THEN monthly_income END AS monthly_income,
+         CASE WHEN monthly_income <> 0 THEN monthly_spend / monthly_income END AS spend_ratio,
+         CASE WHEN monthly_income <> 0 AND monthly_spend / monthly_income > 1 THEN 0.8 * monthly_income ELSE monthly_spend END AS monthly_spend
+  FROM shp),
+f AS (SELECT *, monthly_income - monthly_spend AS savings,
+             CASE WHEN monthly_income <> 0 THEN (monthly_income - monthly_spend) / monthly_income END AS savings_ratio,
+             CASE WHEN age > 18 AND age <= 25 THEN 'Joven' WHEN age > 25 AND age <= 35 THEN 'Adulto_Joven'
+                  WHEN age > 35 AND age <= 50 THEN 'Adulto' WHEN age > 50 AND age <= 80 THEN 'Senior' END AS age_band
+      FROM r)"""
+
+CUSTOMER_FINANCE_BY_AGE_BAND_SQL = with_(CURRENT_SHOPPERS, _REPAIRED_SQL) + """
+SELECT age_band, count(*) AS customers, round(avg(monthly_income), 2) AS income_mean,
+       round(quantile_cont(monthly_income, 0.5), 2) AS income_median, round(stddev_samp(monthly_income), 2) AS income_sd,
+       round(avg(savings), 2) AS savings_mean, round(avg(savings_ratio), 2) AS savings_ratio_mean
+FROM f WHERE age_band IS NOT NULL GROUP BY 1"""
+
+ETL_CUSTOMER_FINANCE_SQL = with_(CURRENT_SHOPPERS, _REPAIRED_SQL) + """
+SELECT customer_id, age, age_valid, monthly_income, monthly_spend, spend_ratio, age_band, savings, savings_ratio,
+       CASE WHEN savings_ratio > 0.3 THEN 'Ahorra_Mucho' WHEN savings_ratio > 0.1 THEN 'Ahorra_Poco'
+            WHEN savings_ratio > 0 THEN 'Equilibra' ELSE 'Deficit' END AS financial_class,
+       nullif(regexp_extract(phone, '\\((\\d{3})\\)', 1), '') AS area_code,
+       CAST(floor((epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch(registered_at)) / 86400) AS INT) AS tenure_days,
+       CAST(floor(floor((epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch(registered_at)) / 86400) / 30) AS INT) AS tenure_months
+FROM f"""

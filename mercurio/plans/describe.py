@@ -380,3 +380,48 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.corr("value", "theoretical").alias("r")).first()
     return pts.select("i", "value", "theoretical", F.lit(fit["slope"]).alias("slope"),
                       F.lit(fit["intercept"]).alias("intercept"), F.lit(fit["r"]).alias("r"))
+
+
+HISTOGRAM_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES, ORDER_VALUES, VALUED) + """,
+s AS (SELECT CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+             CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi, count(*) AS n FROM vo),
+b AS (SELECT least(floor((value - lo) / ((hi - lo) / 50)) + 1, 50) AS bin FROM vo, s),
+bins AS (SELECT range + 1 AS bin FROM range(50))
+SELECT CAST(bins.bin AS INT) AS bin, lo + (bins.bin - 1) * (hi - lo) / 50 AS lower, lo + bins.bin * (hi - lo) / 50 AS upper,
+       count(b.bin) AS count, count(b.bin) / (n * (hi - lo) / 50) AS density
+FROM bins CROSS JOIN s LEFT JOIN b ON b.bin = bins.bin GROUP BY bins.bin, lo, hi, n"""
+
+DISTRIBUTION_SHAPE_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES, ORDER_VALUES, VALUED) + """,
+g AS (SELECT channel, value FROM vo UNION ALL SELECT NULL, value FROM vo),
+m AS (SELECT channel, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median,
+             CASE WHEN count(*) >= 4 AND var_pop(value) > 0 THEN skewness(value) END AS skewness,
+             CASE WHEN count(*) >= 4 AND var_pop(value) > 0 THEN kurtosis(value) END AS kurtosis FROM g GROUP BY channel)
+SELECT channel, n, mean, median, skewness, kurtosis,
+       CASE WHEN skewness > 0 THEN 'positiva' WHEN skewness < 0 THEN 'negativa' ELSE 'simétrica' END AS skew_label,
+       CASE WHEN kurtosis > 0 THEN 'leptocúrtica' WHEN kurtosis < 0 THEN 'platicúrtica' ELSE 'mesocúrtica' END AS kurtosis_label,
+       mean - median AS mean_minus_median, 100 * (mean - median) / median AS gap_pct FROM m"""
+
+CORRELATION_MATRIX_SQL = with_(CURRENT_SHOPPERS) + """,
+d AS (SELECT TRY_CAST(trim(age) AS DOUBLE) AS age, monthly_income, monthly_spend FROM shp),
+l AS (SELECT 'age' AS x, 'age' AS y, age AS a, age AS b FROM d
+      UNION ALL SELECT 'age', 'monthly_income', age, monthly_income FROM d
+      UNION ALL SELECT 'age', 'monthly_spend', age, monthly_spend FROM d
+      UNION ALL SELECT 'monthly_income', 'age', monthly_income, age FROM d
+      UNION ALL SELECT 'monthly_income', 'monthly_income', monthly_income, monthly_income FROM d
+      UNION ALL SELECT 'monthly_income', 'monthly_spend', monthly_income, monthly_spend FROM d
+      UNION ALL SELECT 'monthly_spend', 'age', monthly_spend, age FROM d
+      UNION ALL SELECT 'monthly_spend', 'monthly_income', monthly_spend, monthly_income FROM d
+      UNION ALL SELECT 'monthly_spend', 'monthly_spend', monthly_spend, monthly_spend FROM d),
+r AS (SELECT x, y, count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) AS n,
+             CASE WHEN var_pop(a) FILTER (WHERE b IS NOT NULL) > 0 AND var_pop(b) FILTER (WHERE a IS NOT NULL) > 0
+                  THEN corr(a, b) END AS r FROM l GROUP BY 1, 2)
+SELECT x, y, n, r, CASE WHEN abs(r) > 0.6 THEN 'fuerte' WHEN abs(r) > 0.3 THEN 'moderada' ELSE 'débil' END AS strength,
+       CASE WHEN r > 0 THEN 'positiva' ELSE 'negativa' END AS direction FROM r"""
+
+LOG_TRANSFORM_EFFECT_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES, ORDER_VALUES, VALUED) + """,
+b AS (SELECT 'raw' AS scale, value AS x FROM vo WHERE value > -1 UNION ALL SELECT 'log1p', ln(1 + value) FROM vo WHERE value > -1),
+q AS (SELECT scale, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM b GROUP BY 1)
+SELECT b.scale, count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS sd,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN skewness(x) END AS skewness,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM b JOIN q USING (scale) GROUP BY b.scale"""

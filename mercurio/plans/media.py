@@ -123,3 +123,10 @@ PLAYBACK_HISTORY_SQL = """
 WITH d AS (SELECT DISTINCT ON (user_id, content_id, event_ts) * FROM playback_events)
 SELECT user_id, content_id, event_ts, seconds_played, position_s, device, quality,
        CAST(row_number() OVER (PARTITION BY user_id, content_id ORDER BY event_ts DESC) AS INT) AS seq FROM d"""
+
+
+CONTENT_SEARCH_SQL = """
+SELECT content_id, title, rating_avg FROM titles
+WHERE list_contains(list_concat(coalesce(regexp_split_to_array(lower(title), '[^\\p{L}\\p{Nd}]+'), []),
+                                coalesce(regexp_split_to_array(lower(description), '[^\\p{L}\\p{Nd}]+'), [])), 'faro')
+  AND list_has_any(genres, ['Drama', 'Suspenso']) AND rating_avg >= 4.0"""

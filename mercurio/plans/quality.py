@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "shoppers") -> DataFrame:
@@ -216,3 +216,21 @@ FROM (SELECT count(*) AS total,
              count(*) - count(updated_at) AS updated_at FROM shoppers)
 UNPIVOT (missing FOR column_name IN (customer_id, full_name, email, phone, age, city, region, postal_code, segment,
                                       monthly_income, monthly_spend, registered_at, updated_at))"""
+
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows, "
+    f"count(*) - count(DISTINCT {SCHEMAS[t].fieldNames()[0]}) - max(CASE WHEN {SCHEMAS[t].fieldNames()[0]} IS NULL THEN 1 ELSE 0 END) "
+    f"AS duplicate_keys FROM {t}"
+    for t in SHOP_TABLES)
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count(*) AS rows, "
+    f"count({f.name}) AS non_null, count(DISTINCT {f.name}) AS distinct_values FROM shoppers"
+    for i, f in enumerate(SCHEMAS["shoppers"].fields))
+
+NULL_PROFILE_BY_GROUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT region AS group_value, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS missing "
+    f"FROM shoppers WHERE region IS NOT NULL GROUP BY region"
+    for c in SCHEMAS["shoppers"].fieldNames() if c != "region")

@@ -55,3 +55,13 @@ def stock_payload_unnest(spark: SparkSession, data_dir: str, target: str | None
     base = target or fresh_location(spark, "stock_payloads")
     write_table(parts["quarantine"], f"{base}/quarantine")
     return store_and_read(parts["rows"], f"{base}/rows")
+
+
+STOCK_PAYLOAD_UNNEST_SQL = """
+WITH p AS (SELECT payload_id, received_at, body FROM stock_payloads
+           WHERE json_valid(body) AND json_extract_string(body, '$.status') = 'ok')
+SELECT p.payload_id, CAST(u.i AS INT) AS element_index, p.received_at,
+       TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].id') AS BIGINT) AS product_id,
+       json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].producto') AS product_name,
+       TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].stock') AS INT) AS stock
+FROM p, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(json_extract(p.body, '$.data')), 0) AS BIGINT))) AS i) u"""
