@@ -90,11 +90,34 @@ def permutation_test(spark: SparkSession, data_dir: str, a: str = "web", b: str
     big_n = n_a + n_b
     keyed = v.select("value", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("r"), "order_id")
     keyed = keyed.withColumn("key", uniform_hash(F.col("order_id"), F.col("r"), F.lit(seed)))
-    # the n_a-th smallest key of each permutation splits it into groups of the original sizes
-    p_cut = (n_a - 1) / (big_n - 1) if big_n > 1 else 0.0
-    cuts = exact_quantiles(keyed, "key", {"cut": p_cut}, ["r"]).select("r", "cut")
-    sums = (keyed.join(F.broadcast(cuts), "r").groupBy("r")
-            .agg(F.sum(F.when(F.col("key") <= F.col("cut"), F.col("value"))).alias("s_a")))
+    # Each permutation's group a is its n_a smallest keys.  The keys are uniform, so the cut lies in a
+    # narrow band around n_a / N: rows below the band are only counted and summed, and just the band
+    # rows are ranked exactly.  Permutations whose cut falls outside the band use the full ranking.
+    p_cut = n_a / big_n
+    width = 8.0 * (p_cut * (1 - p_cut) / big_n) ** 0.5 + 1.0 / big_n
+    lo, hi = max(0.0, p_cut - width), min(1.0, p_cut + width)
+    below = keyed.groupBy("r").agg(
+        F.count_if(F.col("key") < lo).alias("n_below"),
+        F.sum(F.when(F.col("key") < lo, F.col("value"))).alias("s_below"),
+        F.count_if((F.col("key") >= lo) & (F.col("key") <= hi)).alias("n_band"))
+    band = keyed.filter((F.col("key") >= lo) & (F.col("key") <= hi))
+    ranked = value_ranks(band, "key", ["r"]).select("r", "key", "before", "cnt")
+    need = below.select("r", "n_below", "s_below", "n_band", (F.lit(n_a) - F.col("n_below")).alias("k"))
+    inside = (F.col("k") >= 1) & (F.col("k") <= F.col("n_band"))
+    cut = (ranked.join(need.filter(inside), "r")
+           .filter((F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("cnt")))
+           .select("r", F.col("key").alias("cut")))
+    sums = (band.join(F.broadcast(cut), "r").groupBy("r")
+            .agg(F.sum(F.when(F.col("key") <= F.col("cut"), F.col("value"))).alias("s_band"))
+            .join(need.filter(inside), "r")
+            .select("r", (F.coalesce("s_below", F.lit(0.0)) + F.coalesce("s_band", F.lit(0.0))).alias("s_a")))
+    outside = [r["r"] for r in need.filter(~inside).select("r").collect()]
+    if outside:
+        rest = keyed.filter(F.col("r").isin(outside))
+        p_exact = (n_a - 1) / (big_n - 1) if big_n > 1 else 0.0
+        rest_cut = exact_quantiles(rest, "key", {"cut": p_exact}, ["r"]).select("r", "cut")
+        sums = sums.unionByName(rest.join(F.broadcast(rest_cut), "r").groupBy("r").agg(
+            F.coalesce(F.sum(F.when(F.col("key") <= F.col("cut"), F.col("value"))), F.lit(0.0)).alias("s_a")))
     diff = F.col("s_a") / n_a - (F.lit(s["total"]) - F.col("s_a")) / n_b
     p = sums.agg((F.count_if(F.abs(diff) >= abs(observed) - 1e-12) / F.lit(permutations)).alias("p"))
     return p.select(F.lit(n_a).cast("bigint").alias("n_a"), F.lit(n_b).cast("bigint").alias("n_b"),

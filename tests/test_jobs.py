@@ -94,3 +94,29 @@ def test_distribution_shape_matches_pandas(spark, data_dir):
         if len(sub) >= 4:
             assert np.isclose(out[ch]["skewness"], sub["value"].skew())
             assert np.isclose(out[ch]["kurtosis"], sub["value"].kurt())
+
+
+def test_permutation_cut_matches_full_sort(spark, tmp_path):
+    import mercurio.plans.resampling as rs
+    rng = np.random.default_rng(9)
+    a, b = rng.exponential(100, 300), rng.exponential(110, 200)
+    rows = [(i, "a", float(x)) for i, x in enumerate(a)] + [(1000 + i, "b", float(x)) for i, x in enumerate(b)]
+    df = spark.createDataFrame(rows, "order_id long, channel string, value double")
+    original = rs.order_values
+    rs.order_values = lambda spark_, path: df
+    try:
+        got = rs.permutation_test(spark, "unused", "a", "b", permutations=40, seed=3).first()
+    finally:
+        rs.order_values = original
+    # brute force: the same hashed keys, sorted per permutation
+    keys = spark.createDataFrame(rows, "order_id long, channel string, value double").select(
+        "order_id", "value", F.explode(F.sequence(F.lit(1), F.lit(40))).alias("r")).withColumn(
+        "key", rs.uniform_hash(F.col("order_id"), F.col("r"), F.lit(3))).toPandas()
+    obs = a.mean() - b.mean()
+    hits = 0
+    for _, g in keys.groupby("r"):
+        g = g.sort_values("key")
+        ga, gb = g["value"].iloc[:300], g["value"].iloc[300:]
+        hits += abs(ga.mean() - gb.mean()) >= abs(obs) - 1e-12
+    assert np.isclose(got["observed"], obs)
+    assert np.isclose(got["p"], hits / 40)
