@@ -47,11 +47,16 @@ def user_outcomes(user_events: DataFrame, experiments: Sequence[str] = EXPERIMEN
         F.min("event_time").alias("first_exposure")).filter(F.col("_arms") == 1).drop("_arms"))
     purchases = ev.filter(F.col("event_type") == "purchase").select(
         "user_id", F.col("event_time").alias("purchase_time"), json_number("revenue").alias("revenue"))
-    joined = arms.join(purchases, (arms.user_id == purchases.user_id) &
-                       (purchases.purchase_time >= arms.first_exposure), "left").drop(purchases.user_id)
-    return joined.groupBy("experiment", "user_id", "variant").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("spend"),
-        (F.count("purchase_time") > 0).alias("converted"))
+    # Inner join with the purchases on the streamed side, so adaptive execution can split a user
+    # with a huge share of the events; the per-user result then fills in users without purchases.
+    bought = (purchases.join(arms.select("experiment", "user_id", "first_exposure"), "user_id")
+              .filter(F.col("purchase_time") >= F.col("first_exposure"))
+              .groupBy("experiment", "user_id").agg(F.sum("revenue").alias("spend"),
+                                                    F.count(F.lit(1)).alias("purchases")))
+    joined = arms.join(bought, ["experiment", "user_id"], "left")
+    return joined.select("experiment", "user_id", "variant",
+                         F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"),
+                         F.coalesce(F.col("purchases") > 0, F.lit(False)).alias("converted"))
 
 
 def arm_summary(user_events: DataFrame, experiments: Sequence[str] = EXPERIMENTS) -> DataFrame:
@@ -134,3 +139,23 @@ def ab_test_report(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> D
         "h", "mean_a", "mean_b", F.col("t").alias("t_spend"), F.col("p_t").alias("p_spend"), "d",
         t_power(F.col("d"), F.col("n_b").cast("double"), F.lit(alpha)).alias("power"),
         (F.col("p_z") < alpha).alias("significant_conv"), (F.col("p_t") < alpha).alias("significant_spend"))
+
+
+ARM_SUMMARY_SQL = """
+WITH e AS (SELECT * FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+x AS (SELECT user_id, event_time,
+             CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.experiment') END AS experiment,
+             CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.variant') END AS variant
+      FROM e WHERE lower(trim(event_type)) = 'exposure' AND user_id IS NOT NULL),
+arms AS (SELECT experiment, user_id, min(variant) AS variant, min(event_time) AS fe FROM x
+         WHERE experiment IN ('checkout_v2', 'free_shipping_banner') AND variant IN ('A', 'B')
+         GROUP BY 1, 2 HAVING count(DISTINCT variant) = 1),
+p AS (SELECT user_id, event_time, TRY_CAST(CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.revenue') END AS DOUBLE) AS revenue
+      FROM e WHERE lower(trim(event_type)) = 'purchase' AND user_id IS NOT NULL),
+u AS (SELECT a.experiment, a.user_id, a.variant, coalesce(sum(p.revenue), 0) AS spend, count(p.event_time) > 0 AS conv
+      FROM arms a LEFT JOIN p ON p.user_id = a.user_id AND p.event_time >= a.fe GROUP BY 1, 2, 3)
+SELECT experiment, count(*) FILTER (WHERE variant = 'A') AS n_a, count(*) FILTER (WHERE variant = 'B') AS n_b,
+       count(*) FILTER (WHERE variant = 'A' AND conv) AS conv_a, count(*) FILTER (WHERE variant = 'B' AND conv) AS conv_b,
+       avg(spend) FILTER (WHERE variant = 'A') AS mean_a, avg(spend) FILTER (WHERE variant = 'B') AS mean_b
+FROM u GROUP BY 1 ORDER BY 1
+"""

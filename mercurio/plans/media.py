@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import words
 from ..operators.joins import bounded_broadcast
+from ..operators.ranks import value_ranks
 from ..session import fresh_location
 from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
 from .storage import store_and_read
@@ -113,8 +114,12 @@ def words_of(text: str) -> list[str]:
 def playback_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Playback history per user and title, newest first, stored clustered by user and title."""
     plays = Tables(spark, data_dir).playback_events.dropDuplicates(["user_id", "content_id", "event_ts"])
-    seq = F.row_number().over(Window.partitionBy("user_id", "content_id").orderBy(F.col("event_ts").desc()))
-    hist = plays.withColumn("seq", seq.cast("int"))
+    # seq from distributed ranks: one account can hold most plays of a popular title, so a window
+    # over (user, title) could put all of them in one task
+    keyed = plays.withColumn("_ts", F.unix_micros("event_ts"))
+    ranks = value_ranks(keyed, "_ts", ["user_id", "content_id"]).select(
+        "user_id", "content_id", "_ts", (F.col("n") - F.col("before")).cast("int").alias("seq"))
+    hist = keyed.join(ranks, ["user_id", "content_id", "_ts"]).drop("_ts")
     laid_out = hist.repartition("user_id", "content_id").sortWithinPartitions("user_id", "content_id", "seq")
     return store_and_read(laid_out, target or fresh_location(spark, "playback_history"))
 

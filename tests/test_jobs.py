@@ -120,3 +120,19 @@ def test_permutation_cut_matches_full_sort(spark, tmp_path):
         hits += abs(ga.mean() - gb.mean()) >= abs(obs) - 1e-12
     assert np.isclose(got["observed"], obs)
     assert np.isclose(got["p"], hits / 40)
+
+
+def test_arm_summary_matches_sql(spark, data_dir):
+    import duckdb
+    from mercurio.plans import experiments
+    for folder in ("sf0.001", "odd"):
+        path = f"{data_dir}/{folder}"
+        got = {r["experiment"]: r for r in experiments.arm_summary(
+            spark.read.parquet(f"{path}/user_events.parquet")).collect()}
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        con.execute(f"CREATE VIEW user_events AS SELECT * FROM '{path}/user_events.parquet'")
+        for exp, n_a, n_b, conv_a, conv_b, mean_a, mean_b in con.execute(experiments.ARM_SUMMARY_SQL).fetchall():
+            g = got[exp]
+            assert (g["n_a"], g["n_b"], g["conv_a"], g["conv_b"]) == (n_a, n_b, conv_a, conv_b)
+            assert np.isclose(g["mean_a"], mean_a) and np.isclose(g["mean_b"], mean_b)
