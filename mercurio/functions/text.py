@@ -33,3 +33,19 @@ def words(col: Column | str) -> Column:
 def json_field(name: str, col: str = "properties") -> Column:
     """A top-level field of a JSON object column as text; NULL when the text is not valid JSON."""
     return F.when(F.try_parse_json(F.col(col)).isNotNull(), F.get_json_object(F.col(col), f"$.{name}"))
+
+
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+
+def whole_number(col: Column | str) -> Column:
+    """Text read as a whole number after trimming (digits with an optional sign), else NULL."""
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("int"))
+
+
+def decimal_number(col: Column | str) -> Column:
+    """Text read as a plain decimal number after trimming (no exponent, NaN or infinity), else NULL."""
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))

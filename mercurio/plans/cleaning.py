@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import area_code, title_case
+from ..functions.text import area_code, decimal_number, title_case, whole_number
 from ..operators.ranks import exact_quantiles
 from ..operators.versions import latest_by
 from ..session import fresh_location, use_utc
@@ -82,7 +82,7 @@ def normalize_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeats by id and email, coerce age, title-case names and segments, add an age band."""
     shoppers = Tables(spark, data_dir).shoppers
     kept = latest_by(shoppers, ["customer_id", "email"], "updated_at", earliest=True)
-    age = F.expr("try_cast(trim(age) AS double)")
+    age = decimal_number("age")
     return kept.select("customer_id", "email", title_case("full_name").alias("full_name"),
                        title_case("segment").alias("segment"), age.alias("age_num"),
                        band(age, AGE_BANDS_SHORT).alias("age_band"), "updated_at")
@@ -93,7 +93,7 @@ AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def repaired_finances(shoppers: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     s = facts.current_shoppers(shoppers)
-    age = F.expr("try_cast(trim(age) AS int)")
+    age = whole_number("age")
     valid = F.coalesce(age.between(18, 80), F.lit(False))
     income = F.when(F.col("monthly_income") >= 0, F.col("monthly_income"))
     ratio = F.try_divide(F.col("monthly_spend"), F.col("monthly_income"))
@@ -159,8 +159,8 @@ SELECT line_id, order_id, product_id, unit_price, CAST(quantity AS INT) AS quant
 
 _REPAIRED_SQL = """r AS (
   SELECT customer_id, phone, registered_at,
-         CASE WHEN TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80 THEN TRY_CAST(trim(age) AS INT) END AS age,
-         coalesce(TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80, false) AS age_valid,
+         CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') AND TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80 THEN TRY_CAST(trim(age) AS INT) END AS age,
+         coalesce(regexp_full_match(trim(age), '[+-]?[0-9]+') AND TRY_CAST(trim(age) AS INT) BETWEEN 18 AND 80, false) AS age_valid,
          CASE WHEN monthly_income >= 0 THEN monthly_income END AS monthly_income,
          CASE WHEN monthly_income <> 0 THEN monthly_spend / monthly_income END AS spend_ratio,
          CASE WHEN monthly_income <> 0 AND monthly_spend / monthly_income > 1 THEN 0.8 * monthly_income ELSE monthly_spend END AS monthly_spend

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_ppf
 from ..functions.money import MONEY_SUM, line_gross
+from ..functions.text import decimal_number
 from ..operators.ranks import exact_quantiles, row_positions, value_ranks
 from ..session import use_utc
 from ..sources.tables import Tables
@@ -292,7 +293,7 @@ def log_transform_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shopper_numbers(t: Tables) -> DataFrame:
     s = facts.current_shoppers(t.shoppers)
-    return s.select("customer_id", F.expr("try_cast(trim(age) AS double)").alias("age"), "monthly_income",
+    return s.select("customer_id", decimal_number("age").alias("age"), "monthly_income",
                     "monthly_spend")
 
 
@@ -402,7 +403,7 @@ SELECT channel, n, mean, median, skewness, kurtosis,
        mean - median AS mean_minus_median, 100 * (mean - median) / median AS gap_pct FROM m"""
 
 CORRELATION_MATRIX_SQL = with_(CURRENT_SHOPPERS) + """,
-d AS (SELECT TRY_CAST(trim(age) AS DOUBLE) AS age, monthly_income, monthly_spend FROM shp),
+d AS (SELECT CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(age) AS DOUBLE) END AS age, monthly_income, monthly_spend FROM shp),
 l AS (SELECT 'age' AS x, 'age' AS y, age AS a, age AS b FROM d
       UNION ALL SELECT 'age', 'monthly_income', age, monthly_income FROM d
       UNION ALL SELECT 'age', 'monthly_spend', age, monthly_spend FROM d

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import betainc, chi2_sf, t_ppf_scalar
 from ..functions.normality import shapiro_wilk
+from ..functions.text import decimal_number
 from ..operators.ranks import value_ranks
 from ..session import fresh_location, use_utc
 from ..sources.tables import Tables
@@ -41,7 +42,7 @@ def model_rows(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
         "customer_id", "monthly_income", "registered_at",
         F.floor((F.lit(as_of).cast("timestamp").cast("double") - F.col("registered_at").cast("double")) / 86400.0)
         .cast("double").alias("tenure_days"),
-        F.expr("try_cast(trim(age) AS double)").alias("age"))
+        decimal_number("age").alias("age"))
     rows = per.join(shoppers, "customer_id")
     return rows.dropna(subset=["y", *PREDICTORS])
 
