@@ -136,3 +136,54 @@ def test_arm_summary_matches_sql(spark, data_dir):
             g = got[exp]
             assert (g["n_a"], g["n_b"], g["conv_a"], g["conv_b"]) == (n_a, n_b, conv_a, conv_b)
             assert np.isclose(g["mean_a"], mean_a) and np.isclose(g["mean_b"], mean_b)
+
+
+def test_month_filter_prunes_partitions(spark, data_dir, tmp_path):
+    from mercurio.plans import layout
+    target = str(tmp_path / "events")
+    layout.partitioned_events_write(spark, f"{data_dir}/sf0.001", target=target)
+    month = layout.read_month(spark, target, 2024, 3)
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year" in plan
+    scanned = month.select(F.input_file_name().alias("f")).distinct().collect()
+    assert all("year=2024/month=3/" in r["f"] for r in scanned)
+
+
+def test_stream_restart_adds_nothing(spark, data_dir, tmp_path):
+    target = str(tmp_path / "purchases")
+    first = events.stream_purchase_filter(spark, f"{data_dir}/sf0.001", target=target).count()
+    again = events.stream_purchase_filter(spark, f"{data_dir}/sf0.001", target=target).count()
+    assert first == again > 0
+
+
+def test_failed_replace_keeps_previous_version(spark, tmp_path):
+    from mercurio.plans.storage import publish_version, read_published
+    base = str(tmp_path / "table")
+    publish_version(spark.createDataFrame([(1,), (2,)], "x int"), base)
+
+    def reject(df):
+        raise RuntimeError("audit failed")
+
+    try:
+        publish_version(spark.createDataFrame([(9,)], "x int"), base, audit=reject)
+    except RuntimeError:
+        pass
+    assert sorted(r["x"] for r in read_published(spark, base).collect()) == [1, 2]
+    publish_version(spark.createDataFrame([(3,)], "x int"), base)
+    assert [r["x"] for r in read_published(spark, base).collect()] == [3]
+
+
+def test_lognormal_fit_reaches_profile_maximum(spark, data_dir):
+    from mercurio.plans import fitting
+    fit = {r["channel"]: r for r in fitting.lognormal_fit(spark, f"{data_dir}/sf0.01").filter("point = 1").collect()}
+    values = describe.order_values(spark, f"{data_dir}/sf0.01").select("channel", "value").toPandas()
+    for ch, sub in values.groupby("channel"):
+        x = sub["value"].to_numpy()
+
+        def loglik(g):
+            lx = np.log(x - g)
+            return -lx.sum() - len(x) * np.log(lx.std()) - len(x) * (np.log(2 * np.pi) + 1) / 2
+
+        grid = x.min() - np.logspace(-4, 2, 4000) * (x.max() - x.min())
+        best = max(loglik(g) for g in grid)
+        assert fit[ch]["loglik"] >= best - 1e-3 * abs(best)
