@@ -58,8 +58,9 @@ def customer_dimension_rows(t: Tables) -> DataFrame:
     joined = shoppers.join(per, "customer_id", "left")
     orders = F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint")
     ltv = F.coalesce(F.col("total_spent"), F.lit(0)).cast(MONEY_SUM)
-    # months between registration and the last purchase, at least one
-    months = F.greatest(F.lit(1.0), F.months_between(F.col("last_purchase"), F.col("registered_at")))
+    # calendar months from the registration month to the last purchase month, both counted
+    months = F.greatest(F.lit(1), F.year("last_purchase") * 12 + F.month("last_purchase")
+                        - F.year("registered_at") * 12 - F.month("registered_at") + 1)
     out = joined.select(
         "customer_id", "email", F.to_date("registered_at").alias("registration_date"), "segment",
         orders.alias("total_orders"), ltv.alias("lifetime_value"), "last_purchase",
@@ -296,3 +297,18 @@ SELECT s.subscription_id, s.user_id, s.plan_id,
             WHEN NOT coalesce(s.payment_status = 'approved', false) THEN 'payment_failed'
             ELSE 'accepted' END AS outcome
 FROM s"""
+
+
+CUSTOMER_DIMENSION_SQL = with_(CURRENT_ORDERS, CURRENT_SHOPPERS, UNIQUE_LINES, ORDER_VALUES, _PER_CUSTOMER_SQL) + """,
+d AS (SELECT s.customer_id, s.email, CAST(s.registered_at AT TIME ZONE 'UTC' AS DATE) AS registration_date, s.segment,
+             coalesce(pc.order_count, 0) AS total_orders, CAST(coalesce(pc.total_spent, 0) AS DECIMAL(38,2)) AS lifetime_value,
+             pc.last_purchase, s.registered_at
+      FROM shp s LEFT JOIN pc USING (customer_id)),
+f AS (SELECT *, CASE WHEN total_orders > 0 THEN total_orders / greatest(1,
+             datediff('month', registered_at AT TIME ZONE 'UTC', last_purchase AT TIME ZONE 'UTC') + 1) ELSE 0.0 END AS opm FROM d)
+SELECT customer_id, email, registration_date, segment, total_orders, lifetime_value, last_purchase, opm AS orders_per_month,
+       CASE WHEN lifetime_value >= 5000 THEN 'Platino' WHEN lifetime_value >= 2000 THEN 'Oro'
+            WHEN lifetime_value >= 500 THEN 'Plata' ELSE 'Bronce' END AS value_tier,
+       CASE WHEN total_orders = 0 THEN 'sin_compras' WHEN total_orders = 1 THEN 'unica_compra'
+            WHEN opm >= 1 THEN 'frecuente' ELSE 'ocasional' END AS behavior_segment
+FROM f"""

@@ -426,3 +426,11 @@ SELECT b.scale, count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median,
        CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN skewness(x) END AS skewness,
        count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM b JOIN q USING (scale) GROUP BY b.scale"""
+
+
+DENSITY_CURVE_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES, ORDER_VALUES, VALUED) + """,
+s AS (SELECT channel, count(*) AS n, stddev_samp(value) * pow(count(*), -0.2) AS h, min(value) AS lo, max(value) AS hi
+      FROM vo GROUP BY 1 HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+g AS (SELECT channel, n, h, range + 1 AS point, lo - 2 * h + range * (hi - lo + 4 * h) / 99 AS x FROM s, range(100))
+SELECT g.channel, CAST(point AS INT) AS point, x, sum(exp(-pow((x - value) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN vo USING (channel) GROUP BY g.channel, point, x, n, h"""

@@ -561,3 +561,28 @@ x AS (SELECT c.cohort_month, CAST((year(a.month) * 12 + month(a.month)) - (year(
       FROM a JOIN c USING (customer_id) GROUP BY 1, 2)
 SELECT x.cohort_month, month_offset, cohort_size, active_customers, active_customers / cohort_size AS retention
 FROM x JOIN sz USING (cohort_month)"""
+
+
+ATTAINMENT_SUMMARY_SQL = with_(CATEGORY_TREE, CURRENT_ORDERS, UNIQUE_LINES) + """,
+a AS (SELECT CAST(date_trunc('month', o.order_ts AT TIME ZONE 'UTC') AS DATE) AS month, tree.top_category_id AS category_id,
+             sum(l.quantity * l.unit_price - l.discount_amount + l.tax_amount + l.shipping_cost) AS actual
+      FROM ln l JOIN cur o USING (order_id) JOIN products p USING (product_id) JOIN tree ON tree.category_id = p.category_id
+      GROUP BY 1, 2),
+m AS (SELECT st.month, sum(st.target_amount) AS target,
+             coalesce(sum(a.actual), 0) AS actual
+      FROM sales_targets st LEFT JOIN a USING (month, category_id) GROUP BY 1),
+r AS (SELECT month, target, actual,
+             CASE WHEN target <> 0 THEN round_even(CAST(actual AS DECIMAL(38,6)) * 100 / target, 1) END::DOUBLE AS att,
+             row_number() OVER (ORDER BY month) AS i, row_number() OVER (ORDER BY month DESC) AS j FROM m),
+s AS (SELECT round_even(avg(att), 1) AS mean_attainment,
+             arg_max(month, att * 1000000 - epoch(month) / 1e10) AS best_month, max(att) AS best_attainment,
+             arg_min(month, att * 1000000 + epoch(month) / 1e10) AS worst_month, min(att) AS worst_attainment,
+             count(*) FILTER (WHERE att >= 100) AS months_on_target, count(*) FILTER (WHERE att < 95) AS months_under_95,
+             avg(att) FILTER (WHERE j <= 3) AS last3, avg(att) FILTER (WHERE i <= 3) AS first3,
+             CAST(coalesce(sum(target) FILTER (WHERE att < 95), 0) AS DECIMAL(38,2)) AS gap_target,
+             CAST(sum(actual) AS DECIMAL(38,2)) AS total_actual FROM r)
+SELECT mean_attainment,
+       CASE WHEN mean_attainment >= 100 THEN 'cumple' WHEN mean_attainment >= 95 THEN 'cerca' ELSE 'bajo' END AS band,
+       best_month, best_attainment, worst_month, worst_attainment, months_on_target, months_under_95,
+       CASE WHEN last3 > first3 THEN 'positiva' ELSE 'estable' END AS trend, gap_target, total_actual
+FROM s"""
