@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import MONEY_SUM, fact_net, line_gross, line_margin
 from ..operators.joins import bounded_broadcast
+from ..functions.money import MONEY_SUM, fact_net, line_gross, line_margin
 from ..session import fresh_location
 from ..sources.payloads import unnest_stock_payloads
 from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
 from . import facts
-from .oracle_sql import CATEGORY_TREE, UNIQUE_LINES, with_
-from .storage import publish_version, read_published
+from .oracle_sql import UNIQUE_LINES, with_
+from .storage import publish_version
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def above_category_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products priced strictly above the mean price of their own category."""
     t = Tables(spark, data_dir)
-    cats = F.broadcast(t.categories.select("category_id", F.col("name").alias("category_name")))
+    cats = bounded_broadcast(t.categories.select("category_id", F.col("name").alias("category_name")),
+                             REFERENCE_ROW_BOUNDS["categories"])
     products = t.products.join(cats, "category_id")
     means = products.groupBy("category_id").agg(F.avg(F.col("current_price").cast("double")).alias("category_mean"))
     return (products.join(means, "category_id")

@@ -274,7 +274,8 @@ def subscription_command_validation(spark: SparkSession, data_dir: str, target:
     base = target or fresh_location(spark, "subscription_commands")
     subs = t.subscriptions.dropDuplicates(["subscription_id"])
     users = t.shoppers.select(F.col("customer_id").alias("user_id")).distinct().withColumn("_user", F.lit(True))
-    plans = F.broadcast(t.plans.select("plan_id", F.col("available").alias("_available")))
+    plans = bounded_broadcast(t.plans.select("plan_id", F.col("available").alias("_available")),
+                              REFERENCE_ROW_BOUNDS["plans"])
     j = subs.join(users, "user_id", "left").join(plans, "plan_id", "left")
     outcome = (F.when(F.col("_user").isNull(), "unknown_user")
                .when(~F.coalesce(F.col("_available"), F.lit(False)), "plan_unavailable")

@@ -246,7 +246,8 @@ def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
         facts.current_orders(t.shop_orders, "order_id").select("order_id"), "order_id")
     by_product = lines.groupBy("product_id").agg(F.sum(line_net()).alias("net"))
     tops = facts.product_top_category(t.products, t.categories)
-    names = F.broadcast(t.categories.select(F.col("category_id").alias("top_category_id"), "name"))
+    names = bounded_broadcast(t.categories.select(F.col("category_id").alias("top_category_id"), "name"),
+                              REFERENCE_ROW_BOUNDS["categories"])
     sales = (by_product.join(tops, "product_id").groupBy("top_category_id")
              .agg(F.sum("net").cast(MONEY_SUM).alias("sales")).join(names, "top_category_id"))
     return sales.select(
@@ -455,7 +456,8 @@ def _named_sales(t: Tables, orders: DataFrame, measure) -> DataFrame:
     shoppers = facts.current_shoppers(t.shoppers, "full_name").select("customer_id", F.col("full_name").alias("customer_name"))
     products = bounded_broadcast(t.products.select("product_id", F.col("name").alias("product_name"), "category_id"),
                                  REFERENCE_ROW_BOUNDS["products"])
-    cats = F.broadcast(t.categories.select("category_id", F.col("name").alias("category_name")))
+    cats = bounded_broadcast(t.categories.select("category_id", F.col("name").alias("category_name")),
+                             REFERENCE_ROW_BOUNDS["categories"])
     joined = per_pair.join(products, "product_id").join(cats, "category_id").join(shoppers, "customer_id")
     return joined.groupBy("customer_name", "product_name", "category_name").agg(
         F.sum("s").cast(MONEY_SUM).alias("total_sales"),

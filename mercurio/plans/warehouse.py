@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..functions.money import fact_net, line_gross
 from ..session import fresh_location, use_utc
-from ..sources.tables import Tables
+from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
 from . import facts
 from .loads import assign_keys
-from .storage import has_data, publish_version, read_published, store_and_read, write_table
+from .storage import publish_version, read_published, store_and_read, write_table
 from .sales import WEEKDAYS
 
 
@@ -85,8 +86,9 @@ def star_schema_build(spark: SparkSession, data_dir: str, target: str | None = N
     days = lines.select(F.to_date("order_ts").alias("full_date")).distinct()
     write_table(calendar(days), f"{base}/dim_date")
     fact = (lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
-            .join(F.broadcast(dim_product.select("product_id", "product_key")), "product_id", "left")
-            .join(F.broadcast(dim_location.select("region", "location_key")), "region", "left"))
+            .join(bounded_broadcast(dim_product.select("product_id", "product_key"), REFERENCE_ROW_BOUNDS["products"]),
+                  "product_id", "left")
+            .join(bounded_broadcast(dim_location.select("region", "location_key")), "region", "left"))
     fact = fact.select(
         "line_id", "order_id",
         (F.year(F.to_date("order_ts")) * 10000 + F.month(F.to_date("order_ts")) * 100 +
