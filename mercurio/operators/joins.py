@@ -1,4 +1,10 @@
-"""Joins against tables whose size is checked before they are broadcast."""
+"""Joins against tables whose size is checked before they are broadcast.
+
+Only stored reference tables are hinted, where the check is a cheap scan.  Summaries derived inside
+a job (one row per channel, per permutation, ...) are joined without a hint: adaptive execution
+measures their real size when the stage finishes and broadcasts them then, without computing them
+twice.
+"""
 
 from __future__ import annotations
 

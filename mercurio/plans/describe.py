@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions.distributions import normal_ppf
 from ..functions.money import MONEY_SUM, line_gross
 from ..functions.text import decimal_number
-from ..operators.joins import bounded_broadcast
 from ..operators.ranks import exact_quantiles, row_positions, value_ranks
 from ..session import use_utc
 from ..sources.tables import Tables
@@ -133,7 +132,7 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of order value per channel: quartiles, whiskers and outlier count."""
     v = order_values(spark, data_dir)
     q = exact_quantiles(v, "value", QUARTILES, ["channel"]).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = v.join(bounded_broadcast(q.select("channel", "q1", "q3", "iqr")), "channel")
+    fenced = v.join(q.select("channel", "q1", "q3", "iqr"), "channel")
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     w = fenced.groupBy("channel").agg(
@@ -219,7 +218,7 @@ def outliers_percentile(spark: SparkSession, data_dir: str, q: float = 0.95) ->
     """Orders above the ``q``-th percentile of value within their sales channel."""
     v = order_values(spark, data_dir)
     thr = exact_quantiles(v, "value", {"threshold": q}, ["channel"]).select("channel", "threshold")
-    return (v.join(bounded_broadcast(thr), "channel").filter(F.col("value") > F.col("threshold"))
+    return (v.join(thr, "channel").filter(F.col("value") > F.col("threshold"))
             .select("order_id", "channel", F.col("value").alias("order_value"), "threshold"))
 
 
@@ -279,7 +278,7 @@ def log_transform_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     q = exact_quantiles(both, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["scale"])
     m = both.groupBy("scale").agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
                                   F.skewness("x").alias("_g1"), F.variance("x").alias("_var"))
-    j = both.join(bounded_broadcast(q.select("scale", "q1", "q3")), "scale")
+    j = both.join(q.select("scale", "q1", "q3"), "scale")
     iqr = F.col("q3") - F.col("q1")
     o = j.groupBy("scale").agg(F.count_if((F.col("x") < F.col("q1") - 1.5 * iqr) |
                                           (F.col("x") > F.col("q3") + 1.5 * iqr)).alias("outliers"))
@@ -357,7 +356,7 @@ def density_curve(spark: SparkSession, data_dir: str, points: int = 100) -> Data
     start = F.col("lo") - 2 * F.col("h")
     step = (F.col("hi") - F.col("lo") + 4 * F.col("h")) / (points - 1)
     grid = grid.select("channel", "n", "h", "point", (start + (F.col("point") - 1) * step).alias("x"))
-    kernel = v.select("channel", "value").join(bounded_broadcast(grid), "channel")
+    kernel = v.select("channel", "value").join(grid, "channel")
     contrib = F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
     dens = kernel.groupBy("channel", "point", "x", "n", "h").agg(F.sum(contrib).alias("_s"))
     return dens.select("channel", F.col("point").cast("int"), "x",

@@ -17,7 +17,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
 from .describe import order_values
 
 _LOG_2PI = math.log(2 * math.pi)
@@ -25,7 +24,7 @@ _LOG_2PI = math.log(2 * math.pi)
 
 def _profile(v: DataFrame, grid: DataFrame) -> DataFrame:
     """channel, j, loc, n, mu, sigma, loglik for every candidate threshold of the grid."""
-    x = v.join(bounded_broadcast(grid), "channel").withColumn("_l", F.log(F.col("value") - F.col("loc")))
+    x = v.join(grid, "channel").withColumn("_l", F.log(F.col("value") - F.col("loc")))
     s = x.groupBy("channel", "j", "loc").agg(F.count("_l").alias("n"), F.sum("_l").alias("s1"),
                                              F.sum(F.col("_l") * F.col("_l")).alias("s2"))
     mu = F.col("s1") / F.col("n")

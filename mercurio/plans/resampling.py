@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
 from ..operators.ranks import exact_quantiles, value_ranks
 from .describe import order_values
 
@@ -108,7 +107,7 @@ def permutation_test(spark: SparkSession, data_dir: str, a: str = "web", b: str
     cut = (ranked.join(need.filter(inside), "r")
            .filter((F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("cnt")))
            .select("r", F.col("key").alias("cut")))
-    sums = (band.join(bounded_broadcast(cut), "r").groupBy("r")
+    sums = (band.join(cut, "r").groupBy("r")
             .agg(F.sum(F.when(F.col("key") <= F.col("cut"), F.col("value"))).alias("s_band"))
             .join(need.filter(inside), "r")
             .select("r", (F.coalesce("s_below", F.lit(0.0)) + F.coalesce("s_band", F.lit(0.0))).alias("s_a")))
@@ -117,7 +116,7 @@ def permutation_test(spark: SparkSession, data_dir: str, a: str = "web", b: str
         rest = keyed.filter(F.col("r").isin(outside))
         p_exact = (n_a - 1) / (big_n - 1) if big_n > 1 else 0.0
         rest_cut = exact_quantiles(rest, "key", {"cut": p_exact}, ["r"]).select("r", "cut")
-        sums = sums.unionByName(rest.join(bounded_broadcast(rest_cut), "r").groupBy("r").agg(
+        sums = sums.unionByName(rest.join(rest_cut, "r").groupBy("r").agg(
             F.coalesce(F.sum(F.when(F.col("key") <= F.col("cut"), F.col("value"))), F.lit(0.0)).alias("s_a")))
     diff = F.col("s_a") / n_a - (F.lit(s["total"]) - F.col("s_a")) / n_b
     p = sums.agg((F.count_if(F.abs(diff) >= abs(observed) - 1e-12) / F.lit(permutations)).alias("p"))

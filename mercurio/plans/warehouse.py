@@ -88,7 +88,7 @@ def star_schema_build(spark: SparkSession, data_dir: str, target: str | None = N
     fact = (lines.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
             .join(bounded_broadcast(dim_product.select("product_id", "product_key"), REFERENCE_ROW_BOUNDS["products"]),
                   "product_id", "left")
-            .join(bounded_broadcast(dim_location.select("region", "location_key")), "region", "left"))
+            .join(dim_location.select("region", "location_key"), "region", "left"))
     fact = fact.select(
         "line_id", "order_id",
         (F.year(F.to_date("order_ts")) * 10000 + F.month(F.to_date("order_ts")) * 100 +
