@@ -1,7 +1,7 @@
 """Data-quality reports: column profiles, missing values, duplicates, constraint and integrity audits.
 
 Each report is one pass of aggregates per table; constraint checks are joins
-against distinct parent keys (never keys collected to the driver), so they
+against distinct parent keys (never keys collected to Spark's driver), so they
 scale with the tables they audit.
 """
 

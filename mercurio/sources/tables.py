@@ -1,7 +1,7 @@
 """Declared schemas of the raw extracts and a reader for a folder of them.
 
 Each extract is one Parquet dataset ``<folder>/<name>.parquet``.  The schemas
-below are the contract of the extracts; readers of text formats and streams use
+below are the agreed shape of the extracts; readers of text formats and streams use
 them instead of inferring types.
 """
 
