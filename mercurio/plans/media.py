@@ -28,21 +28,38 @@ def _plays(t: Tables) -> DataFrame:
 
 
 def recommendations(t: Tables, top: int = 10) -> DataFrame:
-    """user_id, rank, content_id, title, affinity: the top unwatched titles by shared genres."""
-    title_genres = bounded_broadcast(
-        t.titles.select("content_id", F.explode(F.array_distinct("genres")).alias("genre")),
-        REFERENCE_ROW_BOUNDS["titles"] * 20)
+    """user_id, rank, content_id, title, affinity: the top unwatched titles by shared genres.
+
+    A title's affinity for a user depends only on the title's set of genres, so users are scored
+    against genre sets, not titles.  Only the first ``top`` + (titles of that set the user watched)
+    titles of a set, in content_id order, can make the user's list; just those are expanded,
+    which keeps the work per user bounded by the number of genre sets instead of the catalogue.
+    """
+    bound = REFERENCE_ROW_BOUNDS["titles"]
+    sets = (t.titles.select("content_id", "title", F.array_sort(F.array_distinct("genres")).alias("genre_set"))
+            .filter(F.size("genre_set") > 0))
+    # catalogue-sized: numbering the titles of each genre set needs no shuffle of user data
+    sets = sets.withColumn("pos", F.row_number().over(Window.partitionBy("genre_set").orderBy("content_id")))
+    set_genres = bounded_broadcast(sets.select("genre_set").distinct().select(
+        "genre_set", F.explode("genre_set").alias("genre")), bound * 20)
+    set_titles = bounded_broadcast(sets.select("genre_set", "pos", "content_id", "title"), bound)
     watched = _plays(t).select("user_id", "content_id").distinct()
-    user_genres = watched.join(title_genres, "content_id").groupBy("user_id", "genre").agg(
-        F.count(F.lit(1)).alias("w"))
-    cand = (user_genres.join(title_genres, "genre").groupBy("user_id", "content_id")
-            .agg(F.sum("w").alias("affinity"))
+    watched_sets = watched.join(bounded_broadcast(sets.select("content_id", "genre_set"), bound), "content_id")
+    user_genres = (watched_sets.select("user_id", F.explode("genre_set").alias("genre"))
+                   .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("w")))
+    scored = (user_genres.join(set_genres, "genre").groupBy("user_id", "genre_set")
+              .agg(F.sum("w").alias("affinity")))
+    seen = watched_sets.groupBy("user_id", "genre_set").agg(F.count(F.lit(1)).alias("seen"))
+    reach = (scored.join(seen, ["user_id", "genre_set"], "left")
+             .withColumn("reach", F.lit(top) + F.coalesce(F.col("seen"), F.lit(0))))
+    expanded = reach.select("user_id", "genre_set", "affinity",
+                            F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("pos"))
+    cand = (expanded.join(set_titles, ["genre_set", "pos"])
             .join(watched, ["user_id", "content_id"], "left_anti"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("affinity").desc(), "content_id"))
     top_rows = cand.withColumn("rank", rank).filter(F.col("rank") <= top)
-    names = bounded_broadcast(t.titles.select("content_id", "title"), REFERENCE_ROW_BOUNDS["titles"])
-    return top_rows.join(names, "content_id").select(
-        "user_id", F.col("rank").cast("int"), "content_id", "title", F.col("affinity").cast("bigint"))
+    return top_rows.select("user_id", F.col("rank").cast("int"), "content_id", "title",
+                           F.col("affinity").cast("bigint"))
 
 
 def genre_recommendations(spark: SparkSession, data_dir: str, top: int = 10, target: str | None = None) -> DataFrame:
