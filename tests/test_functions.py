@@ -44,3 +44,14 @@ def test_title_case_and_area_code(spark):
     got = df.select(title_case("n").alias("t"), area_code("p").alias("a")).collect()
     assert [r["t"] for r in got] == ["Ana-María  De La O'Neil", None, "Élodie"]
     assert [r["a"] for r in got] == ["612", None, None]
+
+
+def test_t_quantiles_and_power_match_tables():
+    from mercurio.functions.distributions import nct_sf_scalar, one_sided_t_power, t_cdf_scalar
+    assert abs(t_ppf_scalar(0.95, 10) - 1.812461) < 1e-5      # Student t table
+    assert abs(t_ppf_scalar(0.975, 30) - 2.042272) < 1e-5
+    assert abs(t_cdf_scalar(2.0, 5) - 0.9490303) < 1e-6
+    # a zero noncentrality reduces to the central law
+    assert abs(nct_sf_scalar(1.5, 12, 0.0) - (1 - t_cdf_scalar(1.5, 12))) < 1e-6
+    # one-sided two-sample test, d = 0.5, 51 per arm: the usual 80% design
+    assert abs(one_sided_t_power(0.5, 51) - 0.80) < 0.01
