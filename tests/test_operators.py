@@ -49,3 +49,21 @@ def test_latest_by_keeps_greatest_version(spark):
     df = spark.createDataFrame(rows, "k long, s string, ts long")
     got = {r["k"]: r["s"] for r in latest_by(df, "k", "ts").collect()}
     assert got == {1: "new", 2: "only", None: "nullkey"}
+
+
+def test_ranks_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["x", "y"]), st.integers(-5, 5)), min_size=1, max_size=60),
+           st.integers(2, 9))
+    def check(rows, buckets):
+        pdf = pd.DataFrame(rows, columns=["g", "v"]).astype({"v": "float64"})
+        df = spark.createDataFrame(pdf)
+        got = value_ranks(df, "v", ["g"], buckets=buckets).toPandas()
+        want = pdf.assign(r=pdf.groupby("g")["v"].rank()).drop_duplicates(["g", "v"])
+        merged = want.merge(got, on=["g", "v"])
+        assert len(merged) == len(want) and np.allclose(merged["r"], merged["rank"])
+
+    check()
