@@ -71,41 +71,49 @@ def attach_ranks(df: DataFrame, value: str, by: Sequence[str] = (), rank_col: st
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = (),
                     buckets: int | None = None) -> DataFrame:
-    """One row per group: n and one column per named probability (linear interpolation, as numpy does)."""
+    """One row per group: n and one column per named probability (linear interpolation, as numpy does).
+
+    The p-th quantile sits at position ``1 + p (n - 1)`` of the sorted values; the values at the
+    two surrounding whole positions are located first in their bucket (by the bucket offsets),
+    then at their distinct value (by the running counts inside the bucket), and interpolated.
+    """
     by = list(by)
+    names = list(probs)
     local, offsets = _ranked(df, value, by, buckets)
     sizes = offsets.select(*by, "n").distinct()
     spec = F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in probs.items()])
-    targets = sizes.select(*by, "n", F.explode(spec).alias("t")).select(
-        *by, "n", F.col("t.q").alias("q"), (F.lit(1.0) + F.col("t.p") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.withColumn("k_lo", F.floor("pos").cast("bigint")).withColumn(
-        "k_hi", F.least(F.col("k_lo") + 1, F.col("n")).cast("bigint")).withColumn(
-        "frac", F.col("pos") - F.col("k_lo"))
-    wanted = targets.select(*by, "q", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("k_lo").alias("k")),
-        F.struct(F.lit("hi").alias("side"), F.col("k_hi").alias("k")))).alias("w")).select(
-        *by, "q", F.col("w.side").alias("side"), F.col("w.k").alias("k"))
+    pos = F.lit(1.0) + F.col("t.p") * (F.col("n") - 1)
+    targets = (sizes.select(*by, "n", F.explode(spec).alias("t"))
+               .select(*by, "n", F.col("t.q").alias("q"), pos.alias("pos"))
+               .withColumn("k_lo", F.floor("pos").cast("bigint"))
+               .withColumn("k_hi", F.least(F.col("k_lo") + 1, F.col("n")).cast("bigint"))
+               .withColumn("frac", F.col("pos") - F.col("k_lo")))
+    sides = F.array(F.struct(F.lit("lo").alias("side"), F.col("k_lo").alias("k")),
+                    F.struct(F.lit("hi").alias("side"), F.col("k_hi").alias("k")))
+    wanted = targets.select(*by, "q", F.explode(sides).alias("w")).select(*by, "q", "w.side", "w.k")
+    # 1. the bucket holding each wanted position
     offs = offsets.select(*by, "_b", "_off", "_bt")
-    inside = (F.col("k") > F.col("_off")) & (F.col("k") <= F.col("_off") + F.col("_bt"))
+    in_bucket = (F.col("k") > F.col("_off")) & (F.col("k") <= F.col("_off") + F.col("_bt"))
     if by:
-        located = wanted.join(offs, by).filter(inside)
+        located = wanted.join(offs, by).filter(in_bucket)
     else:
-        # both sides are tiny: the targets and one row per bucket
-        located = wanted.join(F.broadcast(offs), inside)
-    located = located.select(*by, "q", "side", "k", "_b", "_off")
+        # both sides are tiny: the wanted positions and one row per bucket
+        located = wanted.join(F.broadcast(offs), in_bucket)
+    # 2. the distinct value holding it inside that bucket
     rows = local.select(*by, "_b", F.col(value).cast("double").alias("_x"), "_local", "cnt")
-    hit = located.join(rows, [*by, "_b"]).filter(
-        (F.col("k") > F.col("_off") + F.col("_local")) & (F.col("k") <= F.col("_off") + F.col("_local") + F.col("cnt")))
+    start = F.col("_off") + F.col("_local")
+    hit = (located.select(*by, "q", "side", "k", "_b", "_off").join(rows, [*by, "_b"])
+           .filter((F.col("k") > start) & (F.col("k") <= start + F.col("cnt"))))
     picked = hit.groupBy(*by, "q").agg(
         F.first(F.when(F.col("side") == "lo", F.col("_x")), ignorenulls=True).alias("x_lo"),
         F.first(F.when(F.col("side") == "hi", F.col("_x")), ignorenulls=True).alias("x_hi"))
+    # 3. linear interpolation between the two order statistics
     interp = picked.join(targets.select(*by, "q", "frac"), [*by, "q"]).select(
         *by, "q", (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))).alias("x"))
-    wide = interp.groupBy(*by).pivot("q", list(probs)).agg(F.first("x")) if by else \
-        interp.groupBy().pivot("q", list(probs)).agg(F.first("x"))
+    wide = interp.groupBy(*by).pivot("q", names).agg(F.first("x"))
     if by:
-        return sizes.join(wide, by, "left").select(*by, "n", *list(probs))
-    return wide.select(*list(probs))
+        return sizes.join(wide, by, "left").select(*by, "n", *names)
+    return wide.select(*names)
 
 
 def row_positions(df: DataFrame, order: str, chunk: int = 10_000) -> DataFrame:
