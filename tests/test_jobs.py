@@ -187,3 +187,16 @@ def test_lognormal_fit_reaches_profile_maximum(spark, data_dir):
         grid = x.min() - np.logspace(-4, 2, 4000) * (x.max() - x.min())
         best = max(loglik(g) for g in grid)
         assert fit[ch]["loglik"] >= best - 1e-3 * abs(best)
+
+
+def test_subscription_state_across_batches(spark, data_dir, tmp_path):
+    from mercurio.operators.versions import latest_by
+    feed = str(tmp_path / "feed")
+    subs = spark.read.parquet(f"{data_dir}/sf0.001/subscriptions.parquet")
+    # three landed files, read one per micro-batch, so the state carries over between batches
+    subs.repartition(3).write.parquet(f"{feed}/subscriptions.parquet")
+    got = events.stream_subscription_state(spark, feed, target=str(tmp_path / "model"))
+    want = latest_by(subs, "user_id", F.struct("created_at", "subscription_id"))
+    assert got.count() == want.count()
+    pairs = got.select("user_id", "subscription_id").exceptAll(want.select("user_id", "subscription_id"))
+    assert pairs.count() == 0
