@@ -22,7 +22,8 @@ from .storage import store_and_read
 
 
 def _per_customer_orders(t: Tables) -> DataFrame:
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines).filter(F.col("customer_id").isNotNull())
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("customer_id", "order_ts")).filter(
+        F.col("customer_id").isNotNull())
     return orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("order_value").cast(MONEY_SUM).alias("total_spent"),
@@ -188,7 +189,7 @@ SELECT customer_id, full_name, city FROM shp WHERE EXISTS (
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's most recent current order, all orders tied at that time kept."""
     t = Tables(spark, data_dir)
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines).select(
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("customer_id", "order_ts")).select(
         "order_id", "customer_id", "order_ts", "order_value")
     latest = orders.groupBy("customer_id").agg(F.max("order_ts").alias("order_ts"))
     shoppers = facts.current_shoppers(t.shoppers).select("customer_id", "full_name")
@@ -250,7 +251,8 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     use_utc(spark)
     as_of = as_of or dt.date(2026, 1, 1)
     t = Tables(spark, data_dir)
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines).filter(F.col("customer_id").isNotNull())
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("customer_id", "order_ts")).filter(
+        F.col("customer_id").isNotNull())
     per = orders.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max(F.to_date("order_ts"))).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),

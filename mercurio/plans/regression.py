@@ -35,7 +35,8 @@ AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def model_rows(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """customer_id, y (spend), predictors, registered_at; rows with a NULL left out."""
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines).filter(F.col("customer_id").isNotNull())
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("customer_id",)).filter(
+        F.col("customer_id").isNotNull())
     per = orders.groupBy("customer_id").agg(F.sum("order_value").cast("double").alias("y"),
                                             F.count(F.lit(1)).cast("double").alias("order_count"))
     shoppers = facts.current_shoppers(t.shoppers).select(

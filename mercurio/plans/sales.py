@@ -204,7 +204,7 @@ def weekday_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean order value per ISO weekday; all seven days listed even when empty."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines)
+    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("order_ts",))
     day = ((F.dayofweek(F.to_date("order_ts")) + 5) % 7 + 1).alias("day_number")
     agg = orders.groupBy(day).agg(F.count(F.lit(1)).alias("orders"),
                                  F.avg(F.col("order_value").cast("double")).alias("mean_order_value"))
