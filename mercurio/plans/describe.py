@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.distributions import normal_ppf
 from ..functions.money import MONEY_SUM, line_gross
 from ..functions.text import decimal_number
-from ..operators.ranks import exact_quantiles, row_positions, value_ranks
+from ..operators.ranks import attach_ranks, exact_quantiles, row_positions
 from ..session import use_utc
 from ..sources.tables import Tables
 from . import facts
@@ -329,9 +329,7 @@ def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rank correlation between shopper monthly income and monthly spend."""
     d = _shopper_numbers(Tables(spark, data_dir)).filter(
         F.col("monthly_income").isNotNull() & F.col("monthly_spend").isNotNull())
-    ri = value_ranks(d, "monthly_income").select("monthly_income", F.col("rank").alias("ri"))
-    rs = value_ranks(d, "monthly_spend").select("monthly_spend", F.col("rank").alias("rs"))
-    ranked = d.join(ri, "monthly_income").join(rs, "monthly_spend")
+    ranked = attach_ranks(attach_ranks(d, "monthly_income", rank_col="ri"), "monthly_spend", rank_col="rs")
     return ranked.agg(F.count(F.lit(1)).alias("n"),
                       F.try_divide(F.regr_sxy("rs", "ri"), F.sqrt(F.regr_sxx("rs", "ri") * F.regr_syy("rs", "ri"))).alias("rho"))
 
