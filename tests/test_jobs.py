@@ -200,3 +200,17 @@ def test_subscription_state_across_batches(spark, data_dir, tmp_path):
     assert got.count() == want.count()
     pairs = got.select("user_id", "subscription_id").exceptAll(want.select("user_id", "subscription_id"))
     assert pairs.count() == 0
+
+
+def test_sample_is_independent_of_partitioning(spark, data_dir):
+    from mercurio.plans import sampling
+    path = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(r["order_id"] for r in sampling.sample_orders(spark, path, n=25, seed=5).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(r["order_id"] for r in sampling.sample_orders(spark, path, n=25, seed=5).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b and len(a) == len(set(a)) == 25
