@@ -214,3 +214,16 @@ def test_sample_is_independent_of_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and len(a) == len(set(a)) == 25
+
+
+def test_resampling_within_stated_error(spark, data_dir):
+    from mercurio.plans import resampling
+    path = f"{data_dir}/sf0.01"
+    for r in resampling.bootstrap_interval(spark, path).collect():
+        assert abs(r["boot_mean"] - r["sample_mean"]) <= 0.15 * r["se"]
+        if r["n"] >= 100:
+            assert abs(r["lower"] - (r["sample_mean"] - 1.96 * r["se"])) <= 0.3 * r["se"]
+            assert abs(r["upper"] - (r["sample_mean"] + 1.96 * r["se"])) <= 0.3 * r["se"]
+    s = resampling.sampling_distribution(spark, path).first()
+    assert abs(s["mean_of_means"] - s["population_mean"]) <= 4 * s["expected_se"] / 1000 ** 0.5
+    assert abs(s["sd_of_means"] - s["expected_se"]) <= 0.15 * s["expected_se"]
