@@ -227,3 +227,18 @@ def test_resampling_within_stated_error(spark, data_dir):
     s = resampling.sampling_distribution(spark, path).first()
     assert abs(s["mean_of_means"] - s["population_mean"]) <= 4 * s["expected_se"] / 1000 ** 0.5
     assert abs(s["sd_of_means"] - s["expected_se"]) <= 0.15 * s["expected_se"]
+
+
+def test_permutation_p_close_to_pooled_t(spark, data_dir):
+    from mercurio.functions.distributions import betainc
+    from mercurio.plans import resampling
+    path = f"{data_dir}/sf0.01"
+    got = resampling.permutation_test(spark, path).first()
+    v = describe.order_values(spark, path).select("channel", "value").toPandas()
+    a, b = v[v.channel == "web"]["value"].to_numpy(), v[v.channel == "app"]["value"].to_numpy()
+    sp2 = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
+    t = (a.mean() - b.mean()) / np.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
+    df = len(a) + len(b) - 2
+    p_t = betainc(df / 2, 0.5, df / (df + t * t))
+    assert np.isclose(got["observed"], a.mean() - b.mean())
+    assert abs(got["p"] - p_t) <= 0.05
