@@ -242,3 +242,21 @@ def test_permutation_p_close_to_pooled_t(spark, data_dir):
     p_t = betainc(df / 2, 0.5, df / (df + t * t))
     assert np.isclose(got["observed"], a.mean() - b.mean())
     assert abs(got["p"] - p_t) <= 0.05
+
+
+def test_sketches_within_stated_error(spark, data_dir):
+    from mercurio.plans import sampling
+    path = f"{data_dir}/sf0.01"
+    v = describe.order_values(spark, path).select("channel", "value").toPandas()
+    for r in sampling.approx_order_value_quantiles(spark, path).collect():
+        x = np.sort(v[v.channel == r["channel"]]["value"].to_numpy())
+        assert r["n"] == len(x)
+        for name, q in [("p10", 0.1), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p90", 0.9)]:
+            ranks = np.nonzero(x == r[name])[0] + 1
+            assert len(ranks) and min(abs(ranks - q * len(x))) <= 0.01 * len(x) + 1
+    ev = spark.read.parquet(f"{path}/user_events.parquet").filter("user_id IS NOT NULL")
+    exact = {r["day"]: r["n"] for r in ev.groupBy(F.to_date("event_time").alias("day"))
+             .agg(F.countDistinct("user_id").alias("n")).collect()}
+    for r in sampling.approx_daily_users(spark, path).collect():
+        n = exact[r["day"]]
+        assert r["users"] == n if n <= 100 else abs(r["users"] - n) <= 0.15 * n
