@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurio.session import ensure_checkpoint_dir
 
 _KEY_WORDS = 1 << 16
+_PART_ROWS = 256
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +24,13 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def small_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in arrays of few rows, so that what a task makes of one array stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), _PART_ROWS):
+            yield batch.slice(start, _PART_ROWS)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder, so that lost executors cost no recomputation."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from mercurio.llm.corpus import read_documents, whole_text
+from mercurio.llm.corpus import read_documents, small_parts, whole_text
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁".encode()
@@ -161,7 +161,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     @F.arrow_udf("struct<ids:binary,starts:binary,ends:binary,decoded:string>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
-        for batch in texts:
+        for batch in small_parts(texts):
             rows = []
             for text in batch:
                 ids, starts, ends = codec.encode(text.as_py())
