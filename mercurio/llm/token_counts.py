@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mercurio.llm.corpus import read_documents, whole_text
+from mercurio.llm.corpus import only_keys, read_documents, settled, whole_text
 from mercurio.llm.piece_encoding import read_model
 from mercurio.plans.storage import has_data
 from mercurio.session import fresh_location
@@ -55,9 +55,10 @@ def count_tokens(docs: DataFrame, cache_dir: str, model: bytes, id_col: str = "d
 
     text = whole_text(text_col)
     content = F.unhex(F.sha2(F.encode(F.replace(text, F.lit(" "), F.lit("▁")), "UTF-8"), 256)).alias("content")
-    misses = (docs.select(content, text.alias("text"))
-              .join(_stored_counts(spark, cache_dir, tokenizer), "content", "left_anti")
-              .dropDuplicates(["content"]))
+    missing = settled(docs.select(content).distinct().join(_stored_counts(spark, cache_dir, tokenizer), "content", "left_anti")
+                      .withColumn("key", F.xxhash64("content")))
+    texts = only_keys(docs.select(content, text.alias("text")).withColumn("key", F.xxhash64("content")), missing, "key")
+    misses = texts.dropDuplicates(["content"]).join(missing, "content", "left_semi")
     (misses.select("content", F.arrow_udf(counted, "long")("text").alias("n_tokens"), F.lit(tokenizer).alias("tokenizer"))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_dir))
     sized = docs.select(id_col, F.octet_length(text).cast("long").alias("n_bytes"), content)
