@@ -29,6 +29,8 @@ from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key,
 
 #: Runs of the quotient filter are named by this many high bits; a task merges one run at a time.
 QUOTIENT_BITS = 12
+#: Copies of one text are dealt into this many lanes when they look up their group.
+LANES = 16
 _REMAINDER_BITS = np.uint64(64 - QUOTIENT_BITS)
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _RUNS = pa.schema([("quotient", pa.int32()), ("remainders", pa.binary()), ("counts", pa.binary())])
@@ -95,7 +97,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    F.min(F.struct(-F.col("length"), F.col("id").isNull(), "id")).alias("first"))
               .select(F.sha2(F.encode("compared", "UTF-8"), 256).alias("text_sha256"), "group_size",
                       F.col("first.id").alias("keep_id"), F.lit(True).alias("grouped")))
-    joined = digests.join(groups, "text_sha256", "left")
+    # A text with very many copies is looked up in several tasks.
+    spread = groups.withColumn("lane", F.explode(F.expr(f"sequence(0L, {LANES - 1}L)")))
+    joined = digests.withColumn("lane", F.pmod("row", F.lit(LANES))).join(spread, ["text_sha256", "lane"], "left")
     ruled = joined.select(
         "id", "row", "row_key", "text_sha256", "length", F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.when(F.col("grouped"), F.col("keep_id")).otherwise(F.col("id")).alias("keep_id"))
@@ -106,11 +110,11 @@ def _one_kept(ruled: DataFrame, id_col: str) -> DataFrame:
     """Mark one row of each group as kept, also where the id that stays is on several rows."""
     ruled = settled(ruled)
     candidates = ruled.filter(F.col("id").eqNullSafe(F.col("keep_id")))
-    again = (candidates.groupBy("text_sha256").agg(F.min(F.struct(-F.col("length"), "row")).alias("first"),
-                                                   F.count(F.lit(1)).alias("times"))
-             .filter("times > 1").select("text_sha256", F.col("first.row").alias("first_row")))
+    again = (candidates.groupBy("id", "text_sha256").agg(F.min(F.struct(-F.col("length"), "row")).alias("first"), F.count(F.lit(1)).alias("times"))
+             .filter("times > 1").select(F.col("id").alias("again_id"), F.col("text_sha256").alias("again_text"), F.col("first.row").alias("first_row")))
     stays = F.col("id").eqNullSafe(F.col("keep_id")) & F.coalesce(F.col("row") == F.col("first_row"), F.lit(True))
-    return ruled.join(again, "text_sha256", "left").select(
+    same = F.col("id").eqNullSafe(F.col("again_id")) & (F.col("text_sha256") == F.col("again_text"))
+    return ruled.join(again, same, "left").select(
         F.col("id").alias(id_col), "keep_id", F.col("group_size").cast("long").alias("group_size"),
         stays.alias("kept"), "text_sha256", "row_key")
 
