@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key, settled, whole_text
-from mercurio.llm.word_hashes import mixed, shingles, text_groups, word_hashes
+from mercurio.llm.word_hashes import mixed, shingle_sets
 
 SHINGLE_WORDS = 4
 #: Linked when 100 times the shared shingles are at least this many times all shingles of both.
@@ -55,14 +55,6 @@ _COUNT_SHIFT = np.uint64(64 - COUNT_BITS)
 _PARITY = ("parity0", "parity1", "parity2", "parity3")
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for data, bounds in text_groups(texts):
-        words, places = word_hashes(data, bounds)
-        for i in range(len(bounds) - 1):
-            yield shingles(words[places[i]:places[i + 1]], SHINGLE_WORDS)
-
-
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether two sets of sorted distinct values reach the similarity."""
     if 100 * min(len(one), len(other)) < SIMILARITY * max(len(one), len(other)):
@@ -78,7 +70,7 @@ def prefix(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     the same level.  ``extra`` is the level chosen, ``crowd`` the mean count of the shingles.
     """
     common = counts[(values >> _COUNT_SHIFT).astype(np.int64)]
-    order = np.lexsort((values, common))
+    order = np.argsort(common, kind="stable")  # the values are sorted, so equal counts keep one order for all sets
     shortest = len(values) - -(-SIMILARITY * len(values) // 100) + 1
     longest = min(shortest + LONGEST - 1, len(values))
     met = np.cumsum(common[order[:longest]] - 1.0)
@@ -92,7 +84,7 @@ def prefix(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def signature(values: np.ndarray) -> int:
     """One number for a set: equal sets have equal ones."""
-    return int(mixed(np.add.reduce(mixed(values), keepdims=True) + np.uint64(len(values))).astype(np.int64)[0])
+    return int(mixed(np.add.reduce(values, keepdims=True) + np.uint64(len(values))).astype(np.int64)[0])
 
 
 def parity(values: np.ndarray) -> list[int]:
@@ -107,7 +99,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, id_type = ["id", "row_key", "text_key", "node", "size", *_PARITY, "block", "counts"], batch.column("id").type
         rows = []
-        for found in shingle_sets(batch.column("text")):
+        for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             np.add.at(counts, (found >> _COUNT_SHIFT).astype(np.int64), 1)
             rows.append((signature(found), len(found), *parity(found)) if len(found) else (None, 0, *[None] * 4))
         yield pa.RecordBatch.from_arrays(
@@ -150,7 +142,7 @@ def _prefix_index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         counts, seen = shared_counts.value, set()
         for batch in batches:
             parts = []
-            for found in shingle_sets(batch.column("text")):
+            for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
                 node = signature(found) if len(found) else None
                 if node is None or node in seen:
                     continue
@@ -207,7 +199,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hub, hub_set = None, None
     for batch in batches:
         links = []
-        for group, node, found in zip(batch.column("hub").to_pylist(), batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
+        for group, node, found in zip(batch.column("hub").to_pylist(), batch.column("node").to_pylist(), shingle_sets(batch.column("text"), SHINGLE_WORDS)):
             if node == group:
                 hub, hub_set = group, found
             elif group == hub and similar(hub_set, found):

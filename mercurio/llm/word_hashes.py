@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in groups of about this many bytes, which bounds the memory of the arrays.
-GROUP_BYTES = 1 << 22
+#: Texts are handled in groups of about this many bytes, so that the arrays stay in the processor's cache.
+GROUP_BYTES = 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint64) + 1
@@ -56,13 +56,28 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mixed(np.add.reduceat(letters, starts)), np.searchsorted(starts, bounds)
 
 
-def shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """The distinct sequences of ``size`` words, sorted; of fewer words, the whole sequence as one."""
-    if not len(words):
-        return words
-    width = min(size, len(words))
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The hashes of each text's distinct sequences of ``size`` words, sorted.
+
+    A text with fewer words is one sequence; one without words has none.
+    """
+    for data, bounds in text_groups(texts):
+        words, places = word_hashes(data, bounds)
+        sequences = _sequences(words, size)
+        for first, last in zip(places[:-1].tolist(), places[1:].tolist()):
+            if last - first >= size:
+                yield np.unique(sequences[first:last - size + 1])
+            else:
+                yield _sequences(words[first:last], last - first)
+
+
+def _sequences(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each ``width`` words in a row."""
     count = len(words) - width + 1
-    total = np.full(count, width, np.uint64)
+    if not width or count < 1:
+        return words[:0]
+    total, factor = np.full(count, width, np.uint64), _FACTOR
     for i in range(width):
-        total = mixed(total * _FACTOR + words[i:i + count])
-    return np.unique(total)
+        total += words[i:i + count] * factor
+        factor = factor * _FACTOR
+    return mixed(total)
