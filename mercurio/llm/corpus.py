@@ -24,8 +24,8 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def small_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts in arrays of few rows, so that what a task makes of one array stays small."""
+def small_parts(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The same rows in batches of few rows, so that what a task makes of one batch stays small."""
     for batch in batches:
         for start in range(0, len(batch), _PART_ROWS):
             yield batch.slice(start, _PART_ROWS)

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key, settled, whole_text
+from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key, settled, small_parts, whole_text
 from mercurio.llm.word_hashes import mixed, shingle_sets
 
 SHINGLE_WORDS = 4
@@ -96,7 +96,7 @@ def parity(values: np.ndarray) -> list[int]:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text (node, size, parity bits), then rows with this partition's shingle counts."""
     counts, names = np.zeros(1 << COUNT_BITS, np.int64), None
-    for batch in batches:
+    for batch in small_parts(batches):
         names, id_type = ["id", "row_key", "text_key", "node", "size", *_PARITY, "block", "counts"], batch.column("id").type
         rows = []
         for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
@@ -140,7 +140,7 @@ def _prefix_index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = shared_counts.value, set()
-        for batch in batches:
+        for batch in small_parts(batches):
             parts = []
             for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
                 node = signature(found) if len(found) else None
@@ -197,7 +197,7 @@ def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFr
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs that reach the similarity; each hub's text comes before those of its nodes."""
     hub, hub_set = None, None
-    for batch in batches:
+    for batch in small_parts(batches):
         links = []
         for group, node, found in zip(batch.column("hub").to_pylist(), batch.column("node").to_pylist(), shingle_sets(batch.column("text"), SHINGLE_WORDS)):
             if node == group:
