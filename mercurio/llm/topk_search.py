@@ -15,7 +15,7 @@ Scores are integers: components are multiplied by 1024 and rounded down before t
 Edge cases: rows with a NULL id or vector, or with a component that is NULL or not finite, take no part.
 Vectors of different lengths are compared as if the shorter one ended in zeros.  Equal scores rank by
 id.  A repeated row is another row: each copy may be found, and each copy that is a query is answered.
-An empty table, or one without queries, gives no rows.  Scores beyond 64 bits are shown as the limit.
+An empty table, or one without queries, gives no rows.  Scores beyond 64 bits count as the limit.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def _search(k: int):
     schema = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def shown(best: list) -> pa.RecordBatch:
-        rows = [(row, query, int(i), min(max(int(s), -2**63), 2**63 - 1)) for row, query, ids, scores in best for i, s in zip(ids, scores)]
+        rows = [(row, query, int(i), int(s)) for row, query, ids, scores in best for i, s in zip(ids, scores)]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)], schema=schema)
 
     def improved(queries: _Block, others: _Block, best: list) -> None:
@@ -113,7 +113,7 @@ def _search(k: int):
                 least = scores[-1] if len(scores) == k else -math.inf
                 alive, found = best_in_block(queries.columns[:, i], query_tails[:, i], others.columns, tails, alive, least)
             else:
-                found = (whole[0][:, i] @ whole[1])[alive]
+                found = np.clip(whole[0][:, i] @ whole[1], -2**63, 2**63 - 1)[alive]
             ids, scores = np.r_[ids, others.ids[alive]], np.r_[scores, found]
             if len(ids) > 50 * k and small:  # leave out what is below the k-th score before sorting
                 at_least = np.partition(scores, len(scores) - k)[len(scores) - k]
