@@ -276,6 +276,11 @@ def _monthly_top_category_actuals(t: Tables) -> DataFrame:
             .agg(F.sum("net").alias("actual")))
 
 
+def _percent_of(part, whole):
+    """``part`` / ``whole`` in percent to one decimal, halves to even, rounded once from an exact enough quotient."""
+    return F.bround(part.cast("decimal(20,2)") * 100 / whole.cast("decimal(20,2)"), 1)
+
+
 def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales against target per top-level category, as a percentage to one decimal."""
     use_utc(spark)
@@ -287,7 +292,7 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "month", "category_id", "target_amount", "actual",
         F.when(F.col("target_amount") != 0,
-               F.bround(F.col("actual") / F.col("target_amount") * 100, 1)).cast("double").alias("attainment"))
+               _percent_of(F.col("actual"), F.col("target_amount"))).cast("double").alias("attainment"))
 
 
 TARGET_ATTAINMENT_SQL = with_(CATEGORY_TREE, CURRENT_ORDERS, UNIQUE_LINES) + """,
@@ -316,7 +321,7 @@ def attainment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                .join(actual, "month", "left")
                .withColumn("actual", F.coalesce("actual", F.lit(0)))
                .withColumn("att", F.when(F.col("target") != 0,
-                                         F.bround(F.col("actual") / F.col("target") * 100, 1)).cast("double")))
+                                         _percent_of(F.col("actual"), F.col("target"))).cast("double")))
     w_first = Window.orderBy("month")
     w_last = Window.orderBy(F.col("month").desc())
     ranked = monthly.withColumn("_first", F.row_number().over(w_first)).withColumn("_last", F.row_number().over(w_last))

@@ -49,7 +49,10 @@ FROM d"""
 
 
 def keyed_dimension(spark: SparkSession, members: DataFrame, natural_key: str, key_name: str, path: str) -> DataFrame:
-    """Store ``members`` with surrogate ``key_name``; existing members keep theirs, new ones get new keys."""
+    """Store ``members`` with surrogate ``key_name``; existing members keep theirs, new ones get new keys.
+
+    Known members take their new attributes; stored ones that are not in ``members`` stay as they are.
+    """
     stored = read_published(spark, path)
     if stored is None:
         known = None
@@ -60,7 +63,11 @@ def keyed_dimension(spark: SparkSession, members: DataFrame, natural_key: str, k
     new = members if known is None else members.join(known, natural_key, "left_anti")
     keys = assign_keys(spark, new, natural_key, start).withColumnRenamed("surrogate", key_name)
     fresh = new.join(keys, natural_key)
-    current = fresh if stored is None else stored.unionByName(fresh, allowMissingColumns=True)
+    current = fresh
+    if stored is not None:
+        refreshed = members.join(known, natural_key)
+        absent = stored.join(members.select(natural_key), natural_key, "left_anti")
+        current = fresh.unionByName(refreshed).unionByName(absent, allowMissingColumns=True)
     version = publish_version(current, path)
     return spark.read.parquet(version)
 
