@@ -34,7 +34,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key, settled, small_parts, whole_text
@@ -166,6 +166,21 @@ _ENTRY_NAMES = ["shingle", "node", "size", "level", "extra", "crowd", "pieces"]
 _ENTRY_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16(), pa.float32(), pa.int32()]
 
 
+def _may_be_similar() -> Column:
+    """Whether sizes and parity bits let the sets of ``a`` and ``b`` reach the similarity."""
+    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    # Similar sets of together n shingles differ in n * (100 - s) / (100 + s) at most.
+    apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
+    return (100 * smaller >= SIMILARITY * larger) & ((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (smaller + larger))
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (hub, node) that may be similar, before any text is moved."""
+    joined = (pairs.join(nodes.alias("a"), F.col("hub") == F.col("a.node"))
+              .join(nodes.alias("b"), pairs["node"] == F.col("b.node")))
+    return joined.filter(_may_be_similar()).select("hub", pairs["node"])
+
+
 def _hub_pairs(index: DataFrame) -> DataFrame:
     """hub, node: for each node the hub that it meets at most of its prefix shingles."""
     hubs = index.groupBy("shingle").agg(F.max_by("node", F.col("crowd") + F.pmod("node", F.lit(1000)) / 1e6).alias("hub"))
@@ -179,16 +194,12 @@ def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFr
     by_label = named.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows"))
     # The largest component at each shingle; nodes of the others are paired with every node there.
     largest = by_label.groupBy("shingle").agg(F.max_by("label", "rows").alias("main"), F.count(F.lit(1)).alias("labels"))
-    open_ = settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle").join(nodes.drop("text_key"), "node"))
+    open_ = settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle").join(nodes.drop("text_key", "size"), "node"))
     one, other = open_.filter("label != main").alias("a"), open_.alias("b")
     level = F.greatest("a.level", "b.level")
     needed = F.least("a.extra", "b.extra")
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    # Similar sets of together n shingles differ in n * (100 - s) / (100 + s) at most.
-    apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
-    near = (100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (smaller + larger)
     pairs = one.join(other, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
-                     & (level <= needed) & (100 * smaller >= SIMILARITY * larger) & near
+                     & (level <= needed) & _may_be_similar()
                      & ((F.col("b.label") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))))
     return (pairs.groupBy(F.least("a.node", "b.node").alias("hub"), F.greatest("a.node", "b.node").alias("node"), needed.alias("needed"))
             .agg(F.count(F.lit(1)).alias("shared")).filter("shared >= needed").select("hub", "node"))
@@ -246,9 +257,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         _profile, f"id {id_type}, row_key long, text_key long, node long, size long, "
         "parity0 long, parity1 long, parity2 long, parity3 long, block int, counts binary"))
     rows = profile.filter("block is null")
-    nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", *_PARITY)))
+    nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", "size", *_PARITY)))
     index = settled(_prefix_index(texts, _shingle_counts(profile)))
-    links = settled(_compared(_hub_pairs(index), texts, nodes))
+    links = settled(_compared(settled(_possible(_hub_pairs(index), nodes)), texts, nodes))
     rest = settled(_compared(settled(_open_pairs(index, components(links), nodes)), texts, nodes))
     labelled = rows.join(components(links.union(rest)), "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
