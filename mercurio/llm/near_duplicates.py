@@ -30,7 +30,6 @@ no part.  Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +50,8 @@ LONGEST = 6
 _COMPARISON = 20
 #: Rows of one shingle, or members of one hub, that one task takes.
 _TASK_ROWS = 5000
+#: Rows of one node or label are dealt into this many lanes when they look something up.
+LANES = 16
 _COUNT_SHIFT = np.uint64(64 - COUNT_BITS)
 _PARITY = ("parity0", "parity1", "parity2", "parity3")
 
@@ -230,6 +231,16 @@ def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return together.select("hub", "node", "text").mapInArrow(_linked, "hub long, node long")
 
 
+def _looked_up(df: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """``df`` with the columns of ``table``, which has one row for each ``key``; NULLs where it has none.
+
+    Rows of a very common key are looked up in several tasks, dealt by ``spread``.
+    """
+    lanes = table.withColumn("lane", F.explode(F.expr(f"sequence(0L, {LANES - 1}L)")))
+    dealt = df.withColumn("lane", F.pmod(F.xxhash64(spread), F.lit(LANES)))
+    return dealt.join(lanes, [key, "lane"], "left").drop("lane")
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, label: the nodes of ``links`` (hub, node), with one common label for each component.
 
@@ -241,10 +252,12 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.explode(F.array(F.struct("hub", "node"), F.struct(F.col("node").alias("hub"), F.col("hub").alias("node")))).alias("e"))
         adopted = settled(both.groupBy(F.col("e.hub").alias("label")).agg(F.min("e.node").alias("near"))
                           .select("label", F.least("label", "near").alias("next")))
-        twice = adopted.join(adopted.select(F.col("label").alias("next"), F.col("next").alias("last")), "next").select("label", "last")
-        labels = settled(labels.join(twice, "label", "left").select("node", F.coalesce("last", "label").alias("label")))
-        names = [twice.select(F.col("label").alias(end), F.col("last").alias(f"{end}_label")) for end in ("hub", "node")]
-        renamed = reduce(lambda df, name: df.join(name, name.columns[0]), names, edges)
+        onward = adopted.select(F.col("label").alias("next"), F.col("next").alias("last"))
+        twice = settled(_looked_up(adopted, onward, "next", "label").select("label", "last"))
+        labels = settled(_looked_up(labels, twice, "label", "node").select("node", F.coalesce("last", "label").alias("label")))
+        renamed = edges
+        for end, other in (("hub", "node"), ("node", "hub")):
+            renamed = _looked_up(renamed, twice.select(F.col("label").alias(end), F.col("last").alias(f"{end}_label")), end, other)
         edges = settled(renamed.select(F.col("hub_label").alias("hub"), F.col("node_label").alias("node")).filter("hub != node").distinct())
     return labels
 
@@ -261,11 +274,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     index = settled(_prefix_index(texts, _shingle_counts(profile)))
     links = settled(_compared(settled(_possible(_hub_pairs(index), nodes)), texts, nodes))
     rest = settled(_compared(settled(_open_pairs(index, components(links), nodes)), texts, nodes))
-    labelled = rows.join(components(links.union(rest)), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = _looked_up(rows, components(links.union(rest)), "node", "row_key").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
-             .agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")))
-    named = labelled.join(first, "label", "left")
-    alone = F.col("label").isNull()
+             .agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"),
+                  F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    named = _looked_up(labelled, first, "label", "row_key")
+    alone = F.col("members").isNull()
     stays = alone | (F.col("row_key") == F.col("first.row_key"))
     return named.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                         F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"), "row_key", stays.alias("kept"))
