@@ -11,6 +11,7 @@ function.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -77,7 +78,7 @@ def _betacf(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > tiny else tiny)
     h = d
-    for m in range(1, 1000):
+    for m in count(1):  # about as many steps as the square root of the larger parameter
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -93,8 +94,17 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+
+
+def _log_beta(a: float, b: float) -> float:
+    """ln B(a, b), also where the gamma function's logarithms are too large to subtract."""
+    small, large = min(a, b), max(a, b)
+    if large < 1e5:
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    # Stirling's formula for both large terms, with their difference taken before rounding
+    ratio = (large - 0.5) * math.log1p(small / large) + small * math.log(large + small) - small
+    return math.lgamma(small) - ratio + small / (12 * large * (large + small))
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -103,7 +113,7 @@ def betainc(a: float, b: float, x: float) -> float:
         return 0.0
     if x >= 1.0:
         return 1.0
-    front = math.exp(a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+    front = math.exp(a * math.log(x) + b * math.log1p(-x) - _log_beta(a, b))
     if x < (a + 1.0) / (a + b + 2.0):
         return front * _betacf(a, b, x) / a
     return 1.0 - front * _betacf(b, a, 1.0 - x) / b

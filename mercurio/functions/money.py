@@ -32,8 +32,3 @@ def fact_net() -> Column:
 def line_margin() -> Column:
     """(gross - discount - shipping) x 0.3, exact."""
     return (line_gross() - F.col("discount_amount") - F.col("shipping_cost")) * F.lit(MARGIN_RATE).cast("decimal(1,1)")
-
-
-def money_sum(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c).cast(MONEY_SUM)

@@ -1,9 +1,8 @@
 """Joins against tables whose size is checked before they are broadcast.
 
-Only stored reference tables are hinted, where the check is a cheap scan.  Summaries derived inside
-a job (one row per channel, per permutation, ...) are joined without a hint: adaptive execution
-measures their real size when the stage finishes and broadcasts them then, without computing them
-twice.
+Stored reference tables are checked by a cheap scan.  Summaries derived inside a job (one row per
+channel, say) are computed once, kept, counted and then broadcast, so that raw values joined to them
+stay where they are instead of gathering in one task per channel.
 """
 
 from __future__ import annotations
@@ -25,3 +24,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_summary(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """A derived summary, computed once and broadcast when it has at most ``max_rows`` rows."""
+    return bounded_broadcast(df.persist(), max_rows)

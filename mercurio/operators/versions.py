@@ -24,16 +24,9 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: str | Column, *, e
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
     pick = F.min_by if earliest else F.max_by
-    # One max_by per column keeps fixed-width buffers, so the aggregate stays
-    # hash-based.  A hash of the whole row breaks ties, so even when tied rows
-    # differ every column is taken from the same row.
+    # A hash of the whole row breaks ties, so even when tied rows differ every
+    # column is taken from the same row.
     ranked = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
     ordering = F.struct(order_col.alias("_o"), F.col("_tie"))
     values = [pick(F.col(c), ordering).alias(c) for c in df.columns if c not in keys]
     return ranked.groupBy(*keys).agg(*values).select(*df.columns)
-
-
-def distinct_on(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Drop repeated rows that share ``key`` (the rows are known to be identical)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)

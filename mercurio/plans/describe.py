@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.distributions import normal_ppf
 from ..functions.money import MONEY_SUM, line_gross
 from ..functions.text import decimal_number
+from ..operators.joins import broadcast_summary
 from ..operators.ranks import attach_ranks, exact_quantiles, row_positions
 from ..session import use_utc
 from ..sources.tables import Tables
@@ -131,7 +132,7 @@ SELECT quantile_cont(value, 0.1) AS p10, quantile_cont(value, 0.25) AS p25, quan
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of order value per channel: quartiles, whiskers and outlier count."""
     v = order_values(spark, data_dir)
-    q = exact_quantiles(v, "value", QUARTILES, ["channel"]).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = broadcast_summary(exact_quantiles(v, "value", QUARTILES, ["channel"]).withColumn("iqr", F.col("q3") - F.col("q1")))
     fenced = v.join(q.select("channel", "q1", "q3", "iqr"), "channel")
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
@@ -218,7 +219,7 @@ def outliers_percentile(spark: SparkSession, data_dir: str, q: float = 0.95) ->
     """Orders above the ``q``-th percentile of value within their sales channel."""
     v = order_values(spark, data_dir)
     thr = exact_quantiles(v, "value", {"threshold": q}, ["channel"]).select("channel", "threshold")
-    return (v.join(thr, "channel").filter(F.col("value") > F.col("threshold"))
+    return (v.join(broadcast_summary(thr), "channel").filter(F.col("value") > F.col("threshold"))
             .select("order_id", "channel", F.col("value").alias("order_value"), "threshold"))
 
 
@@ -275,7 +276,7 @@ def log_transform_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     v = order_values(spark, data_dir).filter(F.col("value") > -1)
     both = (v.select(F.lit("raw").alias("scale"), F.col("value").alias("x"))
             .unionByName(v.select(F.lit("log1p").alias("scale"), F.log1p("value").alias("x"))))
-    q = exact_quantiles(both, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["scale"])
+    q = broadcast_summary(exact_quantiles(both, "x", QUARTILES, ["scale"]))
     m = both.groupBy("scale").agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
                                   F.skewness("x").alias("_g1"), F.variance("x").alias("_var"))
     j = both.join(q.select("scale", "q1", "q3"), "scale")
@@ -343,6 +344,11 @@ SELECT count(*) AS n, CASE WHEN var_pop(ri) > 0 AND var_pop(rs) > 0 THEN corr(ri
 
 # ---------------------------------------------------------------- plot numbers
 
+def value_counts(v: DataFrame) -> DataFrame:
+    """channel, value, times: sums over all values need each distinct one only once, with its weight."""
+    return v.groupBy("channel", "value").agg(F.count(F.lit(1)).alias("times"))
+
+
 def density_curve(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density of order value per channel on an evenly spaced grid (Scott bandwidth)."""
     v = order_values(spark, data_dir)
@@ -354,9 +360,9 @@ def density_curve(spark: SparkSession, data_dir: str, points: int = 100) -> Data
     start = F.col("lo") - 2 * F.col("h")
     step = (F.col("hi") - F.col("lo") + 4 * F.col("h")) / (points - 1)
     grid = grid.select("channel", "n", "h", "point", (start + (F.col("point") - 1) * step).alias("x"))
-    kernel = v.select("channel", "value").join(grid, "channel")
+    kernel = value_counts(v).join(broadcast_summary(grid), "channel")
     contrib = F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
-    dens = kernel.groupBy("channel", "point", "x", "n", "h").agg(F.sum(contrib).alias("_s"))
+    dens = kernel.groupBy("channel", "point", "x", "n", "h").agg(F.sum(F.col("times") * contrib).alias("_s"))
     return dens.select("channel", F.col("point").cast("int"), "x",
                        (F.col("_s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
 

@@ -74,11 +74,6 @@ def valued_orders(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
             .withColumn("value", F.col("order_value").cast("double")))
 
 
-def lines_of_current_orders(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Unique lines joined to their current order header (lines without one dropped)."""
-    return unique_lines(order_lines).join(current_orders(shop_orders), "order_id", "inner")
-
-
 def category_tree(categories: DataFrame) -> DataFrame:
     return resolve_tree(categories, "category_id", "parent_id", "name")
 

@@ -17,16 +17,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .describe import order_values
+from ..operators.joins import broadcast_summary
+from .describe import order_values, value_counts
 
 _LOG_2PI = math.log(2 * math.pi)
 
 
 def _profile(v: DataFrame, grid: DataFrame) -> DataFrame:
     """channel, j, loc, n, mu, sigma, loglik for every candidate threshold of the grid."""
-    x = v.join(grid, "channel").withColumn("_l", F.log(F.col("value") - F.col("loc")))
-    s = x.groupBy("channel", "j", "loc").agg(F.count("_l").alias("n"), F.sum("_l").alias("s1"),
-                                             F.sum(F.col("_l") * F.col("_l")).alias("s2"))
+    x = v.join(broadcast_summary(grid), "channel").withColumn("_l", F.log(F.col("value") - F.col("loc")))
+    times = F.col("times")
+    s = x.groupBy("channel", "j", "loc").agg(F.sum(F.when(F.col("_l").isNotNull(), times)).alias("n"), F.sum(times * F.col("_l")).alias("s1"),
+                                             F.sum(times * F.col("_l") * F.col("_l")).alias("s2"))
     mu = F.col("s1") / F.col("n")
     var = F.greatest(F.col("s2") / F.col("n") - mu * mu, F.lit(1e-300))
     sigma = F.sqrt(var)
@@ -41,9 +43,9 @@ def _best(profile: DataFrame) -> DataFrame:
 
 def lognormal_fit(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Threshold, shape and scale of a three-parameter log-normal per channel, with its density curve."""
-    v = order_values(spark, data_dir).select("channel", "value")
+    v = value_counts(order_values(spark, data_dir)).persist()
     bounds = v.groupBy("channel").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
-                                      F.count("value").alias("n")).filter(F.col("n") >= 3)
+                                      F.sum("times").alias("n")).filter(F.col("n") >= 3)
     span = F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo")).otherwise(F.lit(1.0))
     coarse = np.logspace(-4, 2, 61).tolist()
     grid1 = bounds.select("channel", "lo", span.alias("span"), F.posexplode(F.array(*map(F.lit, coarse))).alias("j", "f"))

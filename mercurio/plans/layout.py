@@ -32,7 +32,8 @@ def bucketed_orders_write(spark: SparkSession, data_dir: str, buckets: int = 32,
     target = target or fresh_location(spark, "bucketed_orders")
     orders = with_year_month(facts.current_orders(Tables(spark, data_dir).shop_orders), "order_ts")
     name = f"orders_by_customer_{uuid.uuid4().hex[:12]}"
-    (orders.repartition(buckets, "customer_id").write.mode("overwrite").partitionBy("year", "month")
+    # one task per month and bucket, so that tasks grow with the data while each bucket stays one file
+    (orders.repartition("year", "month", F.pmod(F.hash("customer_id"), F.lit(buckets))).write.mode("overwrite").partitionBy("year", "month")
      .bucketBy(buckets, "customer_id").sortBy("customer_id").option("path", target).saveAsTable(name))
     return spark.table(name).select(*orders.columns)
 
@@ -49,11 +50,6 @@ def clustered_orders_write(spark: SparkSession, data_dir: str, row_filter: Colum
     return store_and_read(laid_out, target)
 
 
-def pending_orders_filter() -> Column:
-    """The partial layout of open orders: status 'pending' after trimming and lower-casing."""
-    return F.lower(F.trim("status")) == "pending"
-
-
 def partitioned_events_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the event log partitioned by year and month of event time; read it back."""
     use_utc(spark)

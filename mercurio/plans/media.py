@@ -137,7 +137,7 @@ def playback_history(spark: SparkSession, data_dir: str, target: str | None = No
     ranks = value_ranks(keyed, "_ts", ["user_id", "content_id"]).select(
         "user_id", "content_id", "_ts", (F.col("n") - F.col("before")).cast("int").alias("seq"))
     hist = keyed.join(ranks, ["user_id", "content_id", "_ts"]).drop("_ts")
-    laid_out = hist.repartition("user_id", "content_id").sortWithinPartitions("user_id", "content_id", "seq")
+    laid_out = hist.repartitionByRange("user_id", "content_id", "seq").sortWithinPartitions("user_id", "content_id", "seq")
     return store_and_read(laid_out, target or fresh_location(spark, "playback_history"))
 
 

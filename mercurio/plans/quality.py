@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,12 @@ from ..sources.tables import SCHEMAS, Tables
 def table_profile(spark: SparkSession, data_dir: str, table: str = "shoppers") -> DataFrame:
     """Per column of ``table``: position, type, row count, non-NULL count and distinct values."""
     df = getattr(Tables(spark, data_dir), table)
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [F.count(F.col(f.name)).alias(f"nn_{i}"), F.countDistinct(F.col(f.name)).alias(f"dv_{i}")]
-    row = df.agg(*aggs)
-    spec = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                              F.lit(f.dataType.simpleString()).alias("data_type"),
-                              F.col("_rows").alias("rows"), F.col(f"nn_{i}").alias("non_null"),
-                              F.col(f"dv_{i}").alias("distinct_values")) for i, f in enumerate(fields)])
-    return row.select(F.inline(spec))
+    # one narrow scan per column: counting all distinct values in one pass would copy each row for every column
+    profiles = [df.select(F.col(f.name).alias("v")).agg(
+        F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.count(F.lit(1)).alias("rows"), F.count("v").alias("non_null"), F.countDistinct("v").alias("distinct_values"))
+        for i, f in enumerate(df.schema.fields, 1)]
+    return reduce(DataFrame.unionAll, profiles)
 
 
 def null_profile(spark: SparkSession, data_dir: str, table: str = "shoppers") -> DataFrame:

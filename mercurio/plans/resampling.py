@@ -8,6 +8,9 @@ an independent weight, so replicate sums combine map-side like any aggregate.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,8 @@ from ..operators.ranks import exact_quantiles, value_ranks
 from .describe import order_values
 
 _UNIT = float(2 ** 53)
-# Cumulative Poisson(1) probabilities P(W <= k), k = 0..9, for inverse-transform weights.
-POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-                0.9963401531726563, 0.9994058151824183, 0.9999167588507912, 0.9999897508033253,
-                0.9999988747974149, 0.9999998885745217]
+# Cumulative Poisson(1) probabilities P(W <= k) for inverse-transform weights, up to the finest draw there is.
+POISSON1_CDF = [p for p in accumulate(math.exp(-1) / math.factorial(k) for k in range(25)) if p < 1 - 1 / _UNIT]
 
 
 def uniform_hash(*cols: Column) -> Column:

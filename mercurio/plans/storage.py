@@ -74,6 +74,16 @@ def refresh_partitions(df: DataFrame, path: str, partition_by: Sequence[str], re
     return spark.read.parquet(path) if read_back else None
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """A new small file on whatever file system ``path`` names."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 def publish_version(df: DataFrame, base: str, audit: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``base`` and make it current.
 
@@ -87,12 +97,7 @@ def publish_version(df: DataFrame, base: str, audit: Callable[[DataFrame], None]
     if audit is not None:
         audit(written)
     pointer = f"{base}/{POINTER_DIR}/{version.rsplit('/', 1)[1]}.json"
-    fs, hpath = _fs(spark, pointer)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(json.dumps({"version": version}).encode("utf-8")))
-    finally:
-        out.close()
+    write_file(spark, pointer, json.dumps({"version": version}).encode("utf-8"))
     return version
 
 

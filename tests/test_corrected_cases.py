@@ -1,8 +1,11 @@
 """Cases worked out by hand: rounding, single-value groups, symmetric samples, and reruns over changed rows."""
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from mercurio.plans import inference, sales
+from mercurio.plans import describe, inference, resampling, sales
 from mercurio.plans.warehouse import keyed_dimension
 from mercurio.streaming.sinks import merge_keyed
 
@@ -39,3 +42,27 @@ def test_merged_sink_keeps_one_row_per_key(spark, tmp_path):
         merge_keyed(spark.createDataFrame(rows, "user long, day string, n long"), path, ["user"], "day")
     stored = spark.read.parquet(path).select("user", "day", "n").collect()
     assert sorted(map(tuple, stored), key=str) == sorted([(1, "d1", 2), (None, "d1", 6), (2, "d2", 1)], key=str)
+
+
+def test_t_tail_at_huge_degrees_of_freedom_is_the_normal_one():
+    from mercurio.functions.distributions import betainc
+    for t in (0.5, 1.96, 4.0):
+        assert math.isclose(betainc(5e8, 0.5, 1e9 / (1e9 + t * t)), math.erfc(t / math.sqrt(2)), rel_tol=1e-6)
+
+
+def test_poisson_weights_have_no_top():
+    greatest = len(resampling.POISSON1_CDF)
+    beyond = sum(math.exp(-1) / math.factorial(k) for k in range(greatest + 1, greatest + 20))
+    assert beyond < 2 ** -53  # rarer than the finest step between two draws
+    assert math.isclose(resampling.POISSON1_CDF[1], 2 / math.e)
+
+
+def test_raw_values_are_not_shuffled_by_channel(spark, monkeypatch):
+    values = spark.range(1000).selectExpr("id as order_id", "if(id % 3 = 0, 'web', 'app') as channel", "cast(id as double) as value")
+    monkeypatch.setattr(describe, "order_values", lambda *_: values)
+    found = describe.outliers_percentile(spark, "")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    assert {r.order_id for r in found.collect()} == {
+        i for part in ([i for i in range(1000) if i % 3 == 0], [i for i in range(1000) if i % 3])
+        for i in part if i > np.quantile(part, 0.95)}
