@@ -48,8 +48,10 @@ COUNT_BITS = 20
 LONGEST = 6
 #: Comparing two texts costs about as much as reading this many prefix entries.
 _COMPARISON = 20
-#: Rows of one shingle, or members of one hub, that one task takes.
+#: Rows of one shingle that one task takes.
 _TASK_ROWS = 5000
+#: Members of one hub whose texts one task compares with it.
+_FAMILY_ROWS = 500
 #: Rows of one node or label are dealt into this many lanes when they look something up.
 LANES = 16
 _COUNT_SHIFT = np.uint64(64 - COUNT_BITS)
@@ -221,7 +223,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (hub, node) whose texts are similar."""
-    sizes = pairs.groupBy("hub").agg((F.count(F.lit(1)) / _TASK_ROWS).cast("long").alias("last_piece"))
+    sizes = pairs.groupBy("hub").agg((F.count(F.lit(1)) / _FAMILY_ROWS).cast("long").alias("last_piece"))
     members = pairs.join(sizes, "hub").select("hub", "node", F.pmod("node", F.col("last_piece") + 1).alias("piece"))
     hubs = sizes.select("hub", F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), "last_piece")).alias("piece"))
     routes = settled(members.unionByName(hubs).join(nodes.select("node", "text_key"), "node"))
