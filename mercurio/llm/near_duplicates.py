@@ -179,9 +179,11 @@ def _may_be_similar() -> Column:
 
 def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (hub, node) that may be similar, before any text is moved."""
-    joined = (pairs.join(nodes.alias("a"), F.col("hub") == F.col("a.node"))
-              .join(nodes.alias("b"), pairs["node"] == F.col("b.node")))
-    return joined.filter(_may_be_similar()).select("hub", pairs["node"])
+    traits = F.struct("size", *_PARITY)
+    hubs = nodes.join(pairs.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
+    dealt = _looked_up(pairs, hubs.select(F.col("node").alias("hub"), traits.alias("a")), "hub", "node")
+    joined = dealt.join(nodes.select("node", traits.alias("b")), "node")
+    return joined.filter(_may_be_similar()).select("hub", "node")
 
 
 def _hub_pairs(index: DataFrame) -> DataFrame:
@@ -224,7 +226,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (hub, node) whose texts are similar."""
     sizes = pairs.groupBy("hub").agg((F.count(F.lit(1)) / _FAMILY_ROWS).cast("long").alias("last_piece"))
-    members = pairs.join(sizes, "hub").select("hub", "node", F.pmod("node", F.col("last_piece") + 1).alias("piece"))
+    members = _looked_up(pairs, sizes, "hub", "node").select("hub", "node", F.pmod("node", F.col("last_piece") + 1).alias("piece"))
     hubs = sizes.select("hub", F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), "last_piece")).alias("piece"))
     routes = settled(members.unionByName(hubs).join(nodes.select("node", "text_key"), "node"))
     texts = only_keys(docs.select(F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text")), routes, "text_key")
@@ -274,7 +276,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = profile.filter("block is null")
     nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", "size", *_PARITY)))
     index = settled(_prefix_index(texts, _shingle_counts(profile)))
-    links = settled(_compared(settled(_possible(_hub_pairs(index), nodes)), texts, nodes))
+    links = settled(_compared(settled(_possible(settled(_hub_pairs(index)), nodes)), texts, nodes))
     rest = settled(_compared(settled(_open_pairs(index, components(links), nodes)), texts, nodes))
     labelled = _looked_up(rows, components(links.union(rest)), "node", "row_key").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
