@@ -36,7 +36,7 @@ def _per_customer_orders(t: Tables) -> DataFrame:
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with orders: order count, total, mean and largest order value, last purchase."""
     t = Tables(spark, data_dir)
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", "full_name", "segment")
+    shoppers = facts.current_shoppers(t.shoppers, "full_name", "segment").select("customer_id", "full_name", "segment")
     return _per_customer_orders(t).join(shoppers, "customer_id").select(
         "customer_id", "full_name", "segment", "order_count", "total_spent", "mean_spent", "max_spent",
         "last_purchase")
@@ -84,7 +84,7 @@ def customer_dimension(spark: SparkSession, data_dir: str, target: str | None =
 def orders_per_shopper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper with its number of current orders and amount spent (zero orders included)."""
     t = Tables(spark, data_dir)
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", "full_name")
+    shoppers = facts.current_shoppers(t.shoppers, "full_name").select("customer_id", "full_name")
     per = _per_customer_orders(t).select("customer_id", "order_count", "total_spent")
     return shoppers.join(per, "customer_id", "left").select(
         "customer_id", "full_name", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("orders"), "total_spent")
@@ -102,7 +102,7 @@ def purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.min_by("order_id", F.struct("order_ts", "order_id")).alias("order_id"))
               .select("order_id", F.lit(True).alias("_first")))
-    vips = (facts.current_shoppers(t.shoppers).filter(F.lower(F.trim("segment")) == "vip")
+    vips = (facts.current_shoppers(t.shoppers, "segment").filter(F.lower(F.trim("segment")) == "vip")
             .select("customer_id", F.lit(True).alias("_vip")))
     flagged = orders.join(firsts, "order_id", "left").join(vips, "customer_id", "left")
     known = F.col("customer_id").isNotNull()
@@ -132,7 +132,7 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     per_customer = orders.groupBy("customer_id").agg(
         F.sum(F.coalesce(F.col("n_lines"), F.lit(1))).alias("joined_rows"),
         F.count(F.lit(1)).alias("orders"), F.sum("gross").alias("revenue"))
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", "city")
+    shoppers = facts.current_shoppers(t.shoppers, "city").select("customer_id", "city")
     out = shoppers.join(per_customer, "customer_id").groupBy("city").agg(
         F.sum("joined_rows").cast("bigint").alias("joined_rows"), F.sum("orders").cast("bigint").alias("orders"),
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
@@ -151,7 +151,7 @@ def _buyers(t: Tables, lines: DataFrame, columns: list[str]) -> DataFrame:
     order_ids = lines.select("order_id").distinct()
     customers = (facts.current_orders(t.shop_orders, "customer_id").join(order_ids, "order_id")
                  .select("customer_id").filter(F.col("customer_id").isNotNull()).distinct())
-    return facts.current_shoppers(t.shoppers).join(customers, "customer_id", "left_semi").select(*columns)
+    return facts.current_shoppers(t.shoppers, *columns).join(customers, "customer_id", "left_semi").select(*columns)
 
 
 def category_buyers(spark: SparkSession, data_dir: str, category_name: str = "Electrónica") -> DataFrame:
@@ -189,11 +189,11 @@ SELECT customer_id, full_name, city FROM shp WHERE EXISTS (
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's most recent current order, all orders tied at that time kept."""
     t = Tables(spark, data_dir)
-    orders = facts.orders_with_value(t.shop_orders, t.order_lines, columns=("customer_id", "order_ts")).select(
-        "order_id", "customer_id", "order_ts", "order_value")
+    orders = facts.current_orders(t.shop_orders, "customer_id", "order_ts").select("order_id", "customer_id", "order_ts")
     latest = orders.groupBy("customer_id").agg(F.max("order_ts").alias("order_ts"))
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", "full_name")
-    return (orders.join(latest, ["customer_id", "order_ts"]).join(shoppers, "customer_id")
+    values = facts.order_totals(facts.unique_lines(t.order_lines)).select("order_id", "order_value")
+    shoppers = facts.current_shoppers(t.shoppers, "full_name").select("customer_id", "full_name")
+    return (orders.join(latest, ["customer_id", "order_ts"]).join(shoppers, "customer_id").join(values, "order_id", "left")
             .select("customer_id", "full_name", "order_id", "order_ts", "order_value"))
 
 
@@ -206,7 +206,7 @@ WHERE o.order_ts = (SELECT max(order_ts) FROM cur c2 WHERE c2.customer_id = s.cu
 def business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers breaking rules: VIPs with fewer than two orders, Premium with an order above 800."""
     t = Tables(spark, data_dir)
-    shoppers = facts.current_shoppers(t.shoppers).select("customer_id", F.lower(F.trim("segment")).alias("seg"))
+    shoppers = facts.current_shoppers(t.shoppers, "segment").select("customer_id", F.lower(F.trim("segment")).alias("seg"))
     per = _per_customer_orders(t).select("customer_id", "order_count", "max_spent")
     joined = shoppers.join(per, "customer_id", "left").select(
         "customer_id", "seg", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("orders"),

@@ -39,7 +39,7 @@ def model_rows(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
         F.col("customer_id").isNotNull())
     per = orders.groupBy("customer_id").agg(F.sum("order_value").cast("double").alias("y"),
                                             F.count(F.lit(1)).cast("double").alias("order_count"))
-    shoppers = facts.current_shoppers(t.shoppers).select(
+    shoppers = facts.current_shoppers(t.shoppers, "monthly_income", "registered_at", "age").select(
         "customer_id", "monthly_income", "registered_at",
         F.floor((F.lit(as_of).cast("timestamp").cast("double") - F.col("registered_at").cast("double")) / 86400.0)
         .cast("double").alias("tenure_days"),

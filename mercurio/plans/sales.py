@@ -153,10 +153,8 @@ def monthly_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders_with_net(Tables(spark, data_dir))
     month = F.trunc(F.to_date("order_ts"), "month").alias("month")
     agg = orders.groupBy(month, "channel").agg(F.sum("net").alias("net"))
-    months = agg.select("month").distinct()
     wide = agg.groupBy("month").pivot("channel", CHANNELS).agg(F.first("net"))
-    return months.join(wide, "month", "left").select(
-        "month", *[F.col(c).cast(MONEY_SUM).alias(c) for c in CHANNELS])
+    return wide.select("month", *[F.col(c).cast(MONEY_SUM).alias(c) for c in CHANNELS])
 
 
 MONTHLY_CHANNEL_PIVOT_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES) + """,
@@ -178,11 +176,9 @@ def region_channel_mean_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = facts.valued_orders(t.shop_orders, t.order_lines).filter(F.col("shipping_region").isNotNull())
     agg = orders.groupBy("shipping_region", "channel").agg(
         F.sum("order_value").alias("s"), F.count("order_value").alias("n"))
-    regions = orders.select("shipping_region").distinct()
     wide = agg.groupBy("shipping_region").pivot("channel", CHANNELS).agg(
         (F.first("s").cast("double") / F.first("n")))
-    return regions.join(wide, "shipping_region", "left").select(
-        "shipping_region", *[F.col(c).cast("double").alias(c) for c in CHANNELS])
+    return wide.select("shipping_region", *[F.col(c).cast("double").alias(c) for c in CHANNELS])
 
 
 REGION_CHANNEL_MEAN_PIVOT_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES) + """,
@@ -545,7 +541,8 @@ FROM r"""
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly acquisition cohorts and the share of each cohort ordering in each later month."""
     use_utc(spark)
-    orders = facts.current_orders(Tables(spark, data_dir).shop_orders).filter(F.col("customer_id").isNotNull())
+    orders = facts.current_orders(Tables(spark, data_dir).shop_orders, "customer_id", "order_ts").filter(
+        F.col("customer_id").isNotNull())
     active = orders.select("customer_id", F.trunc(F.to_date("order_ts"), "month").alias("month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     joined = active.join(cohorts, "customer_id")
