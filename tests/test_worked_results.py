@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from mercurio.functions.distributions import betainc
-from mercurio.plans import experiments, regression, sales, warehouse
+from mercurio.plans import experiments, inference, regression, sales, warehouse
 
 
 def test_history_closes_a_version_when_an_attribute_changes(spark):
@@ -109,3 +109,23 @@ def test_later_customers_are_scored_by_the_earlier_ones(spark, spend_model, tmp_
     for i, row in scores.items():
         assert math.isclose(row.prediction, coef[0] + x[i] @ coef[1:], rel_tol=1e-6)
         assert math.isclose(row.residual, y[i] - row.prediction, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_mean_rating_per_genre(spark, tmp_path):
+    rows = [(["drama", "drama"], 4.0), (["drama", "crime"], 4.5), (["drama"], 5.0), (["drama"], None), ([], 1.0)]
+    spark.createDataFrame(rows, "genres array<string>, rating_avg double").write.parquet(f"{tmp_path}/titles.parquet")
+    row, = inference.rating_one_sample_test(spark, str(tmp_path)).collect()  # crime has one rating only
+    t = 0.5 / (0.5 / math.sqrt(3))
+    assert (row.genre, row.n, row.mean, row.df) == ("drama", 3, 4.5, 2) and math.isclose(row.t, t)
+    assert math.isclose(row.p, 0.5 - t / (2 * math.sqrt(2 + t * t)), rel_tol=1e-6)  # the t law with 2 degrees of freedom
+
+
+def test_spend_change_between_first_and_latest_record(spark, tmp_path):
+    first, last = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    rows = [(1, 10.0, first), (1, 11.0, last), (2, 10.0, first), (2, 12.0, last), (3, 10.0, first), (3, 13.0, last),
+            (4, 99.0, first), (5, None, first), (5, 7.0, last)]
+    spark.createDataFrame(rows, "customer_id long, monthly_spend double, updated_at timestamp").write.parquet(f"{tmp_path}/shoppers.parquet")
+    row = inference.spend_change_paired_test(spark, str(tmp_path)).first()
+    t = 2 * math.sqrt(3)
+    assert (row.n, row.mean_diff, row.sd_diff, row.df) == (3, 2.0, 1.0, 2) and math.isclose(row.t, t)
+    assert math.isclose(row.p, 0.5 - t / (2 * math.sqrt(2 + t * t)), rel_tol=1e-6)
