@@ -28,8 +28,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_copies(docs)
+    """Keep one document of each group of near copies: texts that share 80% of their five-word sequences."""
+    return drop_near_copies(docs, words=5, similarity=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

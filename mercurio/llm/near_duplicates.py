@@ -1,7 +1,8 @@
 """Group documents whose word shingles overlap almost completely, without comparing all pairs.
 
-Two documents are linked when the Jaccard similarity of their sets of four-word shingles is at least
-``SIMILARITY``; the groups are the connected components of these links.  The join finds them exactly:
+Two documents are linked when the Jaccard similarity of their sets of word shingles reaches a limit; the
+groups are the connected components of these links.  Callers choose the words in a shingle and the limit;
+``SHINGLE_WORDS`` and ``SIMILARITY`` are the defaults.  The join finds the groups exactly:
 
 1. *Profile.*  One scan computes each document's shingle set, its size and a signature.  Documents with
    equal sets are one *node* from here on.  The scan also counts how common shingles are, in a table of
@@ -22,7 +23,7 @@ Two documents are linked when the Jaccard similarity of their sets of four-word
 Compared texts are brought together by hub and read as a stream; large families are split over tasks.
 
 Edge cases: a NULL or empty text, or one of only white space, has no shingles and is linked with nothing;
-a text of one to three words is one shingle.  Repeated rows and repeated ids each return their row.  A
+a text with fewer words than a shingle is one shingle.  Repeated rows and repeated ids each return their row.  A
 component is named by its smallest id that is not NULL.  An empty table gives no rows.  Other columns play
 no part.  Shingles are compared by 64-bit hashes.
 """
@@ -39,8 +40,9 @@ from pyspark.sql import functions as F
 from mercurio.llm.corpus import keep_marked, only_keys, read_documents, row_key, settled, small_parts, whole_text
 from mercurio.llm.word_hashes import mixed, shingle_sets
 
+#: Words in a shingle, unless the caller sets another number.
 SHINGLE_WORDS = 4
-#: Linked when 100 times the shared shingles are at least this many times all shingles of both.
+#: Unless the caller sets another limit: linked when 100 times the shared shingles are at least this many times all shingles of both.
 SIMILARITY = 85
 #: The table of shingle counts has 2 to this power entries.
 COUNT_BITS = 20
@@ -58,15 +60,15 @@ _COUNT_SHIFT = np.uint64(64 - COUNT_BITS)
 _PARITY = ("parity0", "parity1", "parity2", "parity3")
 
 
-def similar(one: np.ndarray, other: np.ndarray) -> bool:
+def similar(one: np.ndarray, other: np.ndarray, similarity: int) -> bool:
     """Whether two sets of sorted distinct values reach the similarity."""
-    if 100 * min(len(one), len(other)) < SIMILARITY * max(len(one), len(other)):
+    if 100 * min(len(one), len(other)) < similarity * max(len(one), len(other)):
         return False
     shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * shared >= SIMILARITY * (len(one) + len(other) - shared)
+    return 100 * shared >= similarity * (len(one) + len(other) - shared)
 
 
-def prefix(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, float]:
+def prefix(values: np.ndarray, counts: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, int, float]:
     """(shingles, levels, extra, crowd) of one set: its prefix, from rare to common.
 
     A prefix with level k shares at least k shingles of level k or less with every similar set's prefix of
@@ -74,7 +76,7 @@ def prefix(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     common = counts[(values >> _COUNT_SHIFT).astype(np.int64)]
     order = np.argsort(common, kind="stable")  # the values are sorted, so equal counts keep one order for all sets
-    shortest = len(values) - -(-SIMILARITY * len(values) // 100) + 1
+    shortest = len(values) - -(-similarity * len(values) // 100) + 1
     longest = min(shortest + LONGEST - 1, len(values))
     met = np.cumsum(common[order[:longest]] - 1.0)
     sizes = np.arange(shortest, longest + 1)
@@ -96,13 +98,13 @@ def parity(values: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """A row for each text (node, size, parity bits), then rows with this partition's shingle counts."""
     counts, names = np.zeros(1 << COUNT_BITS, np.int64), None
     for batch in small_parts(batches):
         names, id_type = ["id", "row_key", "text_key", "node", "size", *_PARITY, "block", "counts"], batch.column("id").type
         rows = []
-        for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+        for found in shingle_sets(batch.column("text"), words):
             np.add.at(counts, (found >> _COUNT_SHIFT).astype(np.int64), 1)
             rows.append((signature(found), len(found), *parity(found)) if len(found) else (None, 0, *[None] * 4))
         yield pa.RecordBatch.from_arrays(
@@ -136,7 +138,7 @@ def _shingle_counts(profile: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
-def _prefix_index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def _prefix_index(docs: DataFrame, counts: np.ndarray, words: int, similarity: int) -> DataFrame:
     """shingle, node, size, level, extra, crowd: the prefix entries whose shingle another node has too."""
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
     usual = 2 * float(counts.mean())
@@ -145,12 +147,12 @@ def _prefix_index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         counts, seen = shared_counts.value, set()
         for batch in small_parts(batches):
             parts = []
-            for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+            for found in shingle_sets(batch.column("text"), words):
                 node = signature(found) if len(found) else None
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                values, levels, extra, crowd = prefix(found, counts)
+                values, levels, extra, crowd = prefix(found, counts, similarity)
                 pieces = 1 + np.maximum(counts[(values >> _COUNT_SHIFT).astype(np.int64)] - usual, 0) // _TASK_ROWS
                 parts.append((values.view(np.int64), np.full(len(values), node), np.full(len(values), len(found)), levels,
                               np.full(len(values), extra), np.full(len(values), crowd), pieces))
@@ -169,21 +171,21 @@ _ENTRY_NAMES = ["shingle", "node", "size", "level", "extra", "crowd", "pieces"]
 _ENTRY_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16(), pa.float32(), pa.int32()]
 
 
-def _may_be_similar() -> Column:
+def _may_be_similar(similarity: int) -> Column:
     """Whether sizes and parity bits let the sets of ``a`` and ``b`` reach the similarity."""
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     # Similar sets of together n shingles differ in n * (100 - s) / (100 + s) at most.
     apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
-    return (100 * smaller >= SIMILARITY * larger) & ((100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (smaller + larger))
+    return (100 * smaller >= similarity * larger) & ((100 + similarity) * apart <= (100 - similarity) * (smaller + larger))
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """The rows of ``pairs`` (hub, node) that may be similar, before any text is moved."""
     traits = F.struct("size", *_PARITY)
     hubs = nodes.join(pairs.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
     dealt = _looked_up(pairs, hubs.select(F.col("node").alias("hub"), traits.alias("a")), "hub", "node")
     joined = dealt.join(nodes.select("node", traits.alias("b")), "node")
-    return joined.filter(_may_be_similar()).select("hub", "node")
+    return joined.filter(_may_be_similar(similarity)).select("hub", "node")
 
 
 def _hub_pairs(index: DataFrame) -> DataFrame:
@@ -193,7 +195,7 @@ def _hub_pairs(index: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max_by("hub", F.col("times") + F.pmod("hub", F.lit(1000)) / 1e4).alias("hub")).select("hub", "node"))
 
 
-def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """hub, node: all pairs in different components that share enough prefix shingles and may be similar."""
     named = index.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     by_label = named.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows"))
@@ -204,26 +206,26 @@ def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFr
     level = F.greatest("a.level", "b.level")
     needed = F.least("a.extra", "b.extra")
     pairs = one.join(other, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
-                     & (level <= needed) & _may_be_similar()
+                     & (level <= needed) & _may_be_similar(similarity)
                      & ((F.col("b.label") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))))
     return (pairs.groupBy(F.least("a.node", "b.node").alias("hub"), F.greatest("a.node", "b.node").alias("node"), needed.alias("needed"))
             .agg(F.count(F.lit(1)).alias("shared")).filter("shared >= needed").select("hub", "node"))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], words: int, similarity: int) -> Iterator[pa.RecordBatch]:
     """The pairs that reach the similarity; each hub's text comes before those of its nodes."""
     hub, hub_set = None, None
     for batch in small_parts(batches):
         links = []
-        for group, node, found in zip(batch.column("hub").to_pylist(), batch.column("node").to_pylist(), shingle_sets(batch.column("text"), SHINGLE_WORDS)):
+        for group, node, found in zip(batch.column("hub").to_pylist(), batch.column("node").to_pylist(), shingle_sets(batch.column("text"), words)):
             if node == group:
                 hub, hub_set = group, found
-            elif group == hub and similar(hub_set, found):
+            elif group == hub and similar(hub_set, found, similarity):
                 links.append((group, node))
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["hub", "node"])
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> DataFrame:
     """The rows of ``pairs`` (hub, node) whose texts are similar."""
     sizes = pairs.groupBy("hub").agg((F.count(F.lit(1)) / _FAMILY_ROWS).cast("long").alias("last_piece"))
     members = _looked_up(pairs, sizes, "hub", "node").select("hub", "node", F.pmod("node", F.col("last_piece") + 1).alias("piece"))
@@ -232,7 +234,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     texts = only_keys(docs.select(F.xxhash64(whole_text()).alias("text_key"), whole_text().alias("text")), routes, "text_key")
     routed = texts.dropDuplicates(["text_key"]).join(routes, "text_key").select("hub", "piece", "node", "text")
     together = routed.repartition("hub", "piece").sortWithinPartitions("hub", "piece", F.col("node") != F.col("hub"))
-    return together.select("hub", "node", "text").mapInArrow(_linked, "hub long, node long")
+    return together.select("hub", "node", "text").mapInArrow(lambda batches: _linked(batches, words, similarity), "hub long, node long")
 
 
 def _looked_up(df: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
@@ -266,18 +268,22 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, n_shingles, component_id, row_key and kept for each row; one text of each component is kept."""
+def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, words: int = SHINGLE_WORDS,
+                similarity: int = SIMILARITY) -> DataFrame:
+    """``id_col``, n_shingles, component_id, row_key and kept for each row; one text of each component is kept.
+
+    ``words`` is the length of a shingle, ``similarity`` the limit in percent from which two texts are linked.
+    """
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), whole_text(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     profile = settled(texts.select("id", "row_key", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        _profile, f"id {id_type}, row_key long, text_key long, node long, size long, "
+        lambda batches: _profile(batches, words), f"id {id_type}, row_key long, text_key long, node long, size long, "
         "parity0 long, parity1 long, parity2 long, parity3 long, block int, counts binary"))
     rows = profile.filter("block is null")
     nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", "size", *_PARITY)))
-    index = settled(_prefix_index(texts, _shingle_counts(profile)))
-    links = settled(_compared(settled(_possible(settled(_hub_pairs(index)), nodes)), texts, nodes))
-    rest = settled(_compared(settled(_open_pairs(index, components(links), nodes)), texts, nodes))
+    index = settled(_prefix_index(texts, _shingle_counts(profile), words, similarity))
+    links = settled(_compared(settled(_possible(settled(_hub_pairs(index)), nodes, similarity)), texts, nodes, words, similarity))
+    rest = settled(_compared(settled(_open_pairs(index, components(links), nodes, similarity)), texts, nodes, words, similarity))
     labelled = _looked_up(rows, components(links.union(rest)), "node", "row_key").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
              .agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"),
@@ -289,9 +295,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                         F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"), "row_key", stays.alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, words: int = SHINGLE_WORDS,
+                     similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that stay: one of each component, the one with the smallest id, with all its columns."""
-    return keep_marked(docs, near_groups(docs, id_col, text_col), id_col, text_col)
+    return keep_marked(docs, near_groups(docs, id_col, text_col, words=words, similarity=similarity), id_col, text_col)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+import corpus_pipeline
 from mercurio.llm import (
     exact_dedup, mixing, near_duplicates, personal_data, piece_encoding, quality, secret_scan, sharding, token_counts, topk_search,
 )
@@ -103,6 +104,15 @@ def test_near_groups_match_all_pairs(docs, none):
     assert near_duplicates.near_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("changed, left", [(6, 1), (7, 2)])
+def test_prepared_corpus_drops_texts_alike_from_80_percent(spark, changed, left):
+    # Of 96 sequences of five words, 10 or 11 differ: similarities of 86/106 (0.81) and 85/107 (0.79).
+    words = [f"w{i}" for i in range(100)]
+    other = [*words[:40], *(f"x{i}" for i in range(changed)), *words[40 + changed:]]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert corpus_pipeline.keep_one_near_copy(spark, rows, "").count() == left
+
+
 def test_quality_on_held_out_documents(spark, data_dir, none):
     folder = f"{data_dir}/sf0.1"
     rows = quality.quality_report(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out")
