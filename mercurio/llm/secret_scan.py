@@ -4,7 +4,8 @@ Three plain patterns report every match: a value assigned to a password-like nam
 access key id (``access``) and a long hexadecimal run (``hex``).  Two further kinds are reported only
 when their bytes prove what they are.  Base64 and hexadecimal candidates are decoded; a
 ``private_key`` must parse as nested tag-length-value fields that fill their parents exactly and have
-the layout of a known private key, or as the length-prefixed fields of an OpenSSH key.  A
+the layout of a known private key, or as the length-prefixed fields of an OpenSSH key.  Its span ends
+where its own header says, whatever follows; line breaks may be escaped, as in JSON.  A
 ``signed_token`` must start with a JSON header that names its algorithm.  Random strings of the same
 alphabet fail these checks, so the two kinds stay precise without a keyword beside them.
 
@@ -15,7 +16,6 @@ scanned row by row; columns other than the two named ones are ignored.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -34,8 +34,10 @@ _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# An encoded key starts with a sequence tag (M), a length-prefixed name (AAAA) or the OpenSSH magic (b3Blbn).
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3Blbn)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+# An encoded key starts with a sequence tag (M) or the OpenSSH magic (b3Blbn), also right after an escaped line break.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3Blbn)[A-Za-z0-9+/]{30,}")
+_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)?([A-Za-z0-9+/]+)")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
@@ -61,6 +63,23 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def stated_size(data: bytes) -> int:
+    """How long the private key at the start of ``data`` says it is, in bytes; 0 if none can start there."""
+    if data.startswith(_OPENSSH_MAGIC):
+        at, strings = len(_OPENSSH_MAGIC), 3  # cipher, key derivation, its options; then the public keys and the private part
+        for part in ("names", "keys"):
+            while strings and at + 4 <= len(data):
+                at, strings = at + 4 + int.from_bytes(data[at:at + 4], "big"), strings - 1
+            if part == "names":
+                at, strings = at + 4, int.from_bytes(data[at:at + 4], "big") + 1
+        return min(at, len(data))
+    if len(data) < 8 or data[0] != _SEQUENCE:
+        return 0
+    width = max(data[1] - 0x80, 0)
+    size = int.from_bytes(data[2:2 + width], "big") if width else data[1]
+    return 2 + width + size if width <= 4 and data[2 + width] == _INTEGER else 0
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a private key: PKCS #8, PKCS #1, SEC 1 or the OpenSSH format."""
     if data.startswith(_OPENSSH_MAGIC):
@@ -92,23 +111,55 @@ def names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
-def _decoded(candidate: str) -> bytes:
-    packed = re.sub(r"[\r\n=]", "", candidate)
-    try:
-        return base64.b64decode(packed + "=" * (-len(packed) % 4))
-    except binascii.Error:
-        return b""
+def _decoded(text: str, start: int, size: int | None = None) -> tuple[bytes, int]:
+    """The bytes encoded from ``start`` on, over line breaks, and where they end; ``size`` bytes at most."""
+    left = len(text) if size is None else -(-size * 4 // 3)
+    lines, end = [], start
+    while left and (line := _LINE.match(text, end)):
+        lines.append(line[1][:left])
+        end, left = line.start(1) + len(lines[-1]), left - len(lines[-1])
+    packed = "".join(lines)
+    padding = -len(packed) % 4
+    if padding == 3:  # one character alone encodes nothing
+        packed, padding = packed[:-1], 0
+    while padding and text[end:end + 1] == "=":
+        end, padding = end + 1, padding - 1
+    return base64.b64decode(packed + "=" * (-len(packed) % 4)), end
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64."""
+    done = 0
+    for m in _BASE64.finditer(text):
+        if m.start() < done:
+            continue
+        size = stated_size(base64.b64decode(m[0][:32]))
+        if size and m[0].startswith("b3"):
+            size = stated_size(_decoded(text, m.start())[0])
+        if size:
+            data, end = _decoded(text, m.start(), size)
+            if is_private_key(data):
+                done = end
+                yield m.start(), end
+
+
+def _hex_keys(text: str) -> set[tuple[int, int]]:
+    """Start and end of every private key in hexadecimal digits of either case."""
+    found = set()
+    for m in (*_HEX.finditer(text), *_ANY_HEX.finditer(text)):
+        data = bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
+        size = stated_size(data)
+        if size and is_private_key(data[:size]):
+            found.add((m.start(), m.start() + 2 * size))
+    return found
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in ``text``, in characters, end exclusive, in order of start."""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    for m in _HEX.finditer(text):
-        spans.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            spans.append(("private_key", *m.span()))
-    spans += [("private_key", *m.span()) for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
+    spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    spans += [("private_key", *span) for span in (*_hex_keys(text), *_encoded_keys(text))]
     spans += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if names_algorithm(m[1])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

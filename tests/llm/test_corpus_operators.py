@@ -53,6 +53,19 @@ def test_keys_and_tokens_are_confirmed_by_structure():
                      ("signed_token", f"{header}.abc.def"), ("hex", key.hex()), ("private_key", key.hex())]
 
 
+def test_keys_end_where_their_header_says():
+    # Made-up key material: the layout of a 48-byte key, which needs no padding, and of an OpenSSH key.
+    key = bytes.fromhex("302e020100300506032b657004220420") + bytes(range(32))
+    packed = base64.b64encode(key).decode()
+    parts = [b"none", b"none", b"", None, b"public", b"private" * 9]
+    ssh = base64.b64encode(b"openssh-key-v1\0" + b"".join(struct.pack(">I", 1) if p is None else struct.pack(">I", len(p)) + p for p in parts)).decode()
+    broken = f"{packed[:40]}\\n{packed[40:]}"
+    for text, want in ((f"{packed}\nnext line", [packed]), (f"{packed}\n{packed}\n", [packed] * 2), (f"M{'A' * 40}\n{packed}", [packed]),
+                       (f'"-----BEGIN PRIVATE KEY-----\\n{broken}\\n-----END PRIVATE KEY-----\\n"', [broken]),
+                       (key.hex().upper(), [key.hex().upper()]), (f"{ssh}\nnext", [ssh]), (packed[:-4], [])):
+        assert [text[a:b] for kind, a, b in secret_scan.secret_spans(text) if kind == "private_key"] == want
+
+
 def test_secrets_of_odd_rows(docs, none):
     assert {r.doc_id: len(r.secrets) for r in secret_scan.find_secrets(docs).collect()} == {i: 0 for i, _ in ROWS}
     assert secret_scan.find_secrets(none).count() == 0
