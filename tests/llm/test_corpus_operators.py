@@ -144,6 +144,17 @@ def test_personal_data_matches_plain_patterns(spark, docs, none):
     assert personal_data.find_personal_data(docs).count() == len(ROWS) and personal_data.find_personal_data(none).count() == 0
 
 
+def test_common_national_numbers_are_personal_data(spark):
+    # Made-up numbers; the account numbers are the public examples of their format.  One mail address in ten texts.
+    texts = ["Pay to DE89 3704 0044 0532 0130 00 BIC", "GB29NWBK60161331926819", "DE88 3704 0044 0532 0130 00", "phone: 030 1234567", "SSN 123-45-6789",
+             "order 5551234567"]
+    rows = [(i, texts[i % 6] + (" a@b.example" if i % 10 == 0 else "")) for i in range(600)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    hits = {(r.doc_id % 6, rows[r.doc_id][1][s.start:s.end]) for r in found for s in r.personal if s.kind in ("likely_account", "likely_number")}
+    assert {(0, "DE89 3704 0044 0532 0130 00"), (1, texts[1]), (3, "030 1234567"), (4, "123-45-6789")} <= hits
+    assert not {i for i, _ in hits} & {2, 5}
+
+
 def test_encoding_equals_the_library_under_all_rewriting_rules():
     proto = sentencepiece_model_pb2.ModelProto.FromString(piece_encoding.read_model())
     units = np.zeros(512, np.uint32)  # a character map with one entry: A becomes bc
