@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from mercurio.session import ensure_checkpoint_dir
 
-_KEY_WORDS = 1 << 16
+#: The table that tells which keys are asked for has 64 bits in each of at most this many rows.
+MOST_KEY_WORDS = 1 << 20
 _PART_ROWS = 256
 
 
@@ -38,18 +39,20 @@ def settled(df: DataFrame) -> DataFrame:
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """A number that identifies a row by its id and its text."""
-    return F.xxhash64(id_col, whole_text(text_col))
+    """16 bytes that identify a row by its id and its text."""
+    known_id = F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit(""))
+    return F.unhex(F.md5(F.concat_ws("\n", known_id, whole_text(text_col))))
 
 
 def _asked_for(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """``df`` with ``_asked``: false only where ``key`` (long) is certainly not among those of ``wanted``.
+    """``df`` with ``_asked``: false only where ``key`` is certainly not among those of ``wanted``.
 
-    The keys set bits in a table of fixed size, which is broadcast.
+    The keys set bits in a table that is broadcast.  It grows with the number of keys, up to MOST_KEY_WORDS rows;
+    with more keys than that, more rows are asked for than needed.
     """
+    words = 1 << min(max(wanted.count() // 4, 1).bit_length(), MOST_KEY_WORDS.bit_length() - 1)
     spread = F.xxhash64(key)
-    word, bit = F.pmod(F.shiftright(spread, 6), F.lit(_KEY_WORDS)), F.pmod(spread, F.lit(64)).cast("int")
-    # At most _KEY_WORDS rows of two numbers.
+    word, bit = F.pmod(F.shiftright(spread, 6), F.lit(words)), F.pmod(spread, F.lit(64)).cast("int")
     table = wanted.groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
     marked = df.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
@@ -73,3 +76,20 @@ def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_
     clear = rows.filter("not _asked").select("row.*")
     judged = rows.filter("_asked").join(verdicts, "row_key", "left").filter("coalesce(stays, true)")
     return clear.union(judged.dropDuplicates(["row_key"]).select("row.*"))
+
+
+def looked_up(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with the columns of ``table``, which has one row for each ``keys``; NULLs where it has none.
+
+    Keys that hold a large share of ``df`` are looked up in a broadcast table, all others through a shuffle.
+    """
+    rows = settled(df)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = rows.count() // (4 * tasks)
+    # At most 4 * tasks keys can have more rows than this.
+    common = settled(rows.groupBy(*keys).count().filter(F.col("count") > max(share, 1000)).select(*keys))
+    if common.isEmpty():
+        return rows.join(table, keys, "left")
+    often = F.broadcast(table.join(F.broadcast(common), keys, "left_semi"))
+    return (rows.join(F.broadcast(common), keys, "left_semi").join(often, keys, "left")
+            .unionByName(rows.join(F.broadcast(common), keys, "left_anti").join(table, keys, "left")))
