@@ -37,15 +37,28 @@ def json_field(name: str, col: str = "properties") -> Column:
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+SCIENTIFIC_NUMBER = DECIMAL_NUMBER[:-1] + "([eE][+-]?[0-9]+)?$"
+
+
+def stripped(col: Column | str) -> Column:
+    """Text without the white space around it: tabs, line breaks and Unicode spaces included."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"(?U)^\s+|\s+$", "")
 
 
 def whole_number(col: Column | str) -> Column:
     """Text read as a whole number after trimming (digits with an optional sign), else NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = stripped(col)
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("int"))
 
 
 def decimal_number(col: Column | str) -> Column:
     """Text read as a plain decimal number after trimming (no exponent, NaN or infinity), else NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = stripped(col)
     return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
+
+
+def json_number(field: str, col: str = "properties") -> Column:
+    """A JSON field that is a finite number or a text that holds one, exponents included; anything else is NULL."""
+    c = stripped(json_field(field, col))
+    number = F.when(c.rlike(SCIENTIFIC_NUMBER), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

@@ -30,3 +30,23 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: str | Column, *, e
     ordering = F.struct(order_col.alias("_o"), F.col("_tie"))
     values = [pick(F.col(c), ordering).alias(c) for c in df.columns if c not in keys]
     return ranked.groupBy(*keys).agg(*values).select(*df.columns)
+
+
+#: What decides which of several copies of an event was delivered first.
+DELIVERY_ORDER = ("received_at", "event_time", "user_id", "event_type", "properties")
+
+
+def delivery_rank(columns: Sequence[str], of: str = "") -> Column:
+    """A value that is smaller for copies delivered earlier; ties go by the other fields, NULLs last.
+
+    ``of`` names the struct that holds the columns.
+    """
+    order = [*(c for c in DELIVERY_ORDER if c in columns), *(c for c in columns if c not in DELIVERY_ORDER and c != "event_id")]
+    place = f"{of}." if of else ""
+    return F.struct(*[part for c in order for part in (F.col(place + c).isNull().alias(f"no_{c}"), F.col(place + c).alias(c))])
+
+
+def first_delivered(events: DataFrame) -> DataFrame:
+    """Each event_id once: the copy that was delivered first.  Copies combine map-side."""
+    first = events.groupBy("event_id").agg(F.min(delivery_rank(events.columns)).alias("first"))
+    return first.select(*[F.col(c) if c == "event_id" else F.col(f"first.{c}") for c in events.columns])

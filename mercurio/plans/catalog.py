@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..functions.money import MONEY_SUM, fact_net, line_gross, line_margin
-from ..session import fresh_location
+from ..session import fresh_location, use_utc
 from ..sources.payloads import unnest_stock_payloads
 from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
 from . import facts
-from .oracle_sql import UNIQUE_LINES, with_
+from .oracle_sql import CURRENT_ORDERS, UNIQUE_LINES, with_
 from .storage import publish_version
 
 
@@ -28,17 +29,21 @@ def above_category_average(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = bounded_broadcast(t.categories.select("category_id", F.col("name").alias("category_name")),
                              REFERENCE_ROW_BOUNDS["categories"])
     products = t.products.join(cats, "category_id")
-    means = products.groupBy("category_id").agg(F.avg(F.col("current_price").cast("double")).alias("category_mean"))
+    means = products.groupBy("category_id").agg(
+        F.sum("current_price").alias("total"), F.count("current_price").alias("priced"),
+        F.avg(F.col("current_price").cast("double")).alias("category_mean"))
     return (products.join(means, "category_id")
-            .filter(F.col("current_price").cast("double") > F.col("category_mean"))
+            # compared without the rounding of a division: equal prices are never above their own mean
+            .filter(F.col("current_price") * F.col("priced").cast("decimal(12,0)") > F.col("total"))
             .select("product_id", "name", "current_price", "category_name", "category_mean"))
 
 
 ABOVE_CATEGORY_AVERAGE_SQL = """
 WITH p AS (SELECT p.*, c.name AS category_name FROM products p JOIN categories c USING (category_id)),
-m AS (SELECT category_id, avg(CAST(current_price AS DOUBLE)) AS category_mean FROM p GROUP BY 1)
+m AS (SELECT category_id, avg(CAST(current_price AS DOUBLE)) AS category_mean, sum(current_price) AS total, count(current_price) AS priced
+      FROM p GROUP BY 1)
 SELECT product_id, name, current_price, category_name, category_mean FROM p JOIN m USING (category_id)
-WHERE CAST(current_price AS DOUBLE) > category_mean"""
+WHERE CAST(current_price AS DECIMAL(20,2)) * priced > total"""
 
 
 def product_name_search(spark: SparkSession, data_dir: str, text: str = "a") -> DataFrame:
@@ -107,6 +112,28 @@ def low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("stock") < F.col("min_stock"))
 
 
+def inventory_cover(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, days: int = 28) -> DataFrame:
+    """Per product, how many days its latest known stock lasts at the rate of sale of the last ``days`` days.
+
+    Without ``as_of`` the days end with that of the latest order.
+    """
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    reports = unnest_stock_payloads(t.stock_payloads)["rows"].filter(F.col("stock").isNotNull())
+    latest = reports.groupBy("product_id").agg(
+        F.max_by("stock", F.struct("received_at", "payload_id", "element_index")).alias("reported"))
+    orders = facts.current_orders(t.shop_orders, "order_ts").select("order_id", F.to_date("order_ts").alias("day"))
+    as_of = as_of or orders.agg(F.max("day")).first()[0]
+    recent = orders.filter(F.col("day").between(F.date_sub(F.lit(as_of).cast("date"), days - 1), F.lit(as_of).cast("date")))
+    sold = (facts.unique_lines(t.order_lines.select("line_id", "order_id", "product_id", "quantity")).filter("quantity > 0")
+            .join(recent, "order_id", "left_semi").groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    stock = F.coalesce("reported", "stock_quantity").cast("int")
+    covered = (t.products.select("product_id", "stock_quantity").join(latest, "product_id", "left").join(sold, "product_id", "left")
+               .select("product_id", stock.alias("stock"), F.coalesce("units", F.lit(0)).cast("long").alias("units_sold")))
+    return covered.withColumn("daily_units", F.col("units_sold") / F.lit(days)).withColumn(
+        "days_of_cover", F.try_divide(F.greatest("stock", F.lit(0)), "daily_units"))
+
+
 # ---------------------------------------------------------------- order lines
 
 def product_sales_totals(spark: SparkSession, data_dir: str, min_units: int | None = None) -> DataFrame:
@@ -179,13 +206,14 @@ SELECT line_id, CAST(quantity * unit_price AS DECIMAL(21,2)) AS gross,
        CAST((quantity * unit_price - discount_amount - shipping_cost) * 0.3 AS DECIMAL(25,3)) AS margin FROM ln"""
 
 
-LOW_STOCK_ALERTS_SQL = """
-WITH p AS (SELECT payload_id, received_at, body FROM stock_payloads
+_REPORTED_STOCK = """p AS (SELECT payload_id, received_at, body FROM stock_payloads
            WHERE json_valid(body) AND json_extract_string(body, '$.status') = 'ok'),
-e AS (SELECT p.received_at, CAST(u.i AS BIGINT) AS idx,
+e AS (SELECT p.received_at, p.payload_id, CAST(u.i AS BIGINT) AS idx,
              TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].id') AS BIGINT) AS product_id,
              TRY_CAST(json_extract_string(json_extract(p.body, '$.data'), '$[' || u.i || '].stock') AS BIGINT) AS stock
-      FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(json_extract(p.body, '$.data')) AS BIGINT))) AS i) u),
+      FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(json_extract(p.body, '$.data')) AS BIGINT))) AS i) u)"""
+
+LOW_STOCK_ALERTS_SQL = with_(_REPORTED_STOCK) + """,
 l AS (SELECT product_id, stock, received_at FROM e WHERE stock IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, idx DESC) = 1)
 SELECT pr.product_id, pr.name, CAST(coalesce(l.stock, pr.stock_quantity) AS INT) AS stock, pr.min_stock,
@@ -204,3 +232,13 @@ WITH RECURSIVE t AS (
   WHERE t.level < 1000)
 SELECT c.category_id, c.parent_id, CAST(t.level AS INT) AS level, t.top AS top_category_id, t.path, t.level IS NULL AS is_orphan
 FROM categories c LEFT JOIN t USING (category_id)"""
+
+INVENTORY_COVER_SQL = with_(CURRENT_ORDERS, UNIQUE_LINES, _REPORTED_STOCK) + """,
+l AS (SELECT product_id, stock FROM e WHERE stock IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, payload_id DESC, idx DESC) = 1),
+d AS (SELECT order_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE) AS day, max(CAST(order_ts AT TIME ZONE 'UTC' AS DATE)) OVER () AS as_of FROM cur),
+u AS (SELECT product_id, sum(quantity) AS units FROM ln JOIN d USING (order_id) WHERE quantity > 0 AND day > as_of - 28 GROUP BY 1)
+SELECT product_id, CAST(coalesce(stock, stock_quantity) AS INT) AS stock, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       coalesce(units, 0) / 28 AS daily_units,
+       CASE WHEN units > 0 THEN greatest(coalesce(stock, stock_quantity), 0) / (units / 28) END AS days_of_cover
+FROM products LEFT JOIN l USING (product_id) LEFT JOIN u USING (product_id)"""

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import json_field
+from ..functions.text import json_field, json_number
 from ..functions.distributions import normal_sf, t_power, t_ppf, t_sample_size, t_sf
 from ..operators.versions import latest_by
 from ..sources.tables import Tables
@@ -30,11 +30,6 @@ def clean_events(user_events: DataFrame) -> DataFrame:
     return once.withColumn("event_type", F.lower(F.trim("event_type")))
 
 
-def json_number(field: str) -> F.Column:
-    """A numeric JSON field of ``properties``; numeric strings count, anything else is NULL."""
-    return json_field(field).try_cast("double")
-
-
 def user_outcomes(user_events: DataFrame, experiments: Sequence[str] = EXPERIMENTS) -> DataFrame:
     """experiment, user_id, variant, spend (0 when none), converted."""
     ev = clean_events(user_events).filter(F.col("user_id").isNotNull())

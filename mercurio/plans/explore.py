@@ -4,13 +4,19 @@ and a parameterised text filter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import line_gross
+from ..operators.groups import apply_to_groups, excess_kurtosis
+from ..operators.joins import bounded_broadcast
 from ..session import use_utc
-from ..sources.tables import Tables
+from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
+from . import facts
 from .describe import order_values
 from .oracle_sql import CURRENT_ORDERS, ORDER_VALUES, UNIQUE_LINES, VALUED, with_
 from .regression import PREDICTORS, model_rows
@@ -73,3 +79,22 @@ def products_priced_from(spark: SparkSession, data_dir: str, min_price: float =
 
 
 PRODUCTS_PRICED_FROM_SQL = "SELECT product_id, name, current_price FROM products WHERE current_price >= 100.0"
+
+
+def group_apply(spark: SparkSession, data_dir: str, function: Callable[[np.ndarray], float | None] = excess_kurtosis,
+                max_rows: int = 10_000_000) -> DataFrame:
+    """A caller's ``function`` of all line amounts of each product category; a category above ``max_rows`` ends the job."""
+    t = Tables(spark, data_dir)
+    products = bounded_broadcast(t.products.select("product_id", "category_id"), REFERENCE_ROW_BOUNDS["products"])
+    lines = facts.unique_lines(t.order_lines).select("product_id", line_gross().alias("amount")).filter("amount is not null")
+    return apply_to_groups(lines.join(products, "product_id", "left"), "category_id", "amount", function, max_rows)
+
+
+GROUP_APPLY_SQL = """
+WITH a AS (SELECT category_id, CAST(quantity * unit_price AS DOUBLE) AS x FROM (SELECT DISTINCT * FROM order_lines) LEFT JOIN products USING (product_id)
+           WHERE quantity * unit_price IS NOT NULL),
+m AS (SELECT category_id, count(*) AS n, avg(x) AS mean, min(x) AS low, max(x) AS high FROM a GROUP BY 1),
+k AS (SELECT m.category_id, any_value(n) AS n, any_value(low) AS low, any_value(high) AS high, avg((x - mean) ** 2) AS m2, avg((x - mean) ** 4) AS m4
+      FROM a JOIN m ON a.category_id IS NOT DISTINCT FROM m.category_id GROUP BY 1)
+SELECT category_id, n, CASE WHEN n < 4 THEN NULL WHEN low = high THEN 0
+       ELSE (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * (m4 / m2 ** 2 - 3) + 6) END AS result FROM k"""

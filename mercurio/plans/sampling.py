@@ -23,14 +23,14 @@ from .storage import store_and_read, write_table
 def approx_daily_users(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per UTC day from an HLL sketch (exact for small days)."""
     use_utc(spark)
-    ev = Tables(spark, data_dir).user_events.filter(F.col("user_id").isNotNull())
+    ev = Tables(spark, data_dir).user_events
     return ev.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0)).cast("long").alias("users"))
 
 
 APPROX_DAILY_USERS_SQL = """
 SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT user_id) AS users
-FROM user_events WHERE user_id IS NOT NULL GROUP BY 1"""
+FROM user_events GROUP BY 1"""
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
