@@ -76,20 +76,3 @@ def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_
     clear = rows.filter("not _asked").select("row.*")
     judged = rows.filter("_asked").join(verdicts, "row_key", "left").filter("coalesce(stays, true)")
     return clear.union(judged.dropDuplicates(["row_key"]).select("row.*"))
-
-
-def looked_up(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` with the columns of ``table``, which has one row for each ``keys``; NULLs where it has none.
-
-    Keys that hold a large share of ``df`` are looked up in a broadcast table, all others through a shuffle.
-    """
-    rows = settled(df)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = rows.count() // (4 * tasks)
-    # At most 4 * tasks keys can have more rows than this.
-    common = settled(rows.groupBy(*keys).count().filter(F.col("count") > max(share, 1000)).select(*keys))
-    if common.isEmpty():
-        return rows.join(table, keys, "left")
-    often = F.broadcast(table.join(F.broadcast(common), keys, "left_semi"))
-    return (rows.join(F.broadcast(common), keys, "left_semi").join(often, keys, "left")
-            .unionByName(rows.join(F.broadcast(common), keys, "left_anti").join(table, keys, "left")))

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercurio.llm.corpus import looked_up, only_keys, read_documents, settled, small_parts, whole_text
+from mercurio.llm.corpus import only_keys, read_documents, settled, small_parts, whole_text
 from mercurio.llm.word_hashes import GROUP_BYTES, mixed
+from mercurio.operators.joins import looked_up
 from mercurio.plans.storage import store_and_read
 from mercurio.session import fresh_location
 
@@ -170,8 +171,12 @@ def suffix_order(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
         result[tied] = np.where(place == LENGTH, 0, np.sign(data[one + last].astype(np.int64) - data[other + last]))
         return result
 
-    order, places, run = starts.copy(), np.arange(len(starts)), 1
+    order, run = starts[np.argsort(head[starts], kind="stable")], 1  # only equal heads are still out of order
     while run < len(order):
+        seams = np.arange(run, len(order), 2 * run)
+        open_pairs = np.flatnonzero(compared(order[seams - 1], order[seams]) > 0)
+        places = (open_pairs[:, None] * 2 * run + np.arange(2 * run)).ravel()
+        places = places[places < len(order)]
         pair = places // (2 * run) * (2 * run)
         right = places - pair >= run
         begin = np.minimum(np.where(right, pair, pair + run), len(order))
@@ -179,14 +184,13 @@ def suffix_order(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
         searching = np.flatnonzero(low < high)
         while len(searching):
             middle = (low[searching] + high[searching]) // 2
-            sign = compared(order[middle], order[searching])
+            sign = compared(order[middle], order[places[searching]])
             after = (sign < 0) | ((sign == 0) & right[searching])
             low[searching] = np.where(after, middle + 1, low[searching])
             high[searching] = np.where(after, high[searching], middle)
             searching = searching[low[searching] < high[searching]]
-        merged = np.empty_like(order)
-        merged[places - np.where(right, run, 0) + low - begin] = order
-        order, run = merged, 2 * run
+        order[places - np.where(right, run, 0) + low - begin] = order[places]
+        run *= 2
     return order, agree(order[:-1], order[1:])
 
 
