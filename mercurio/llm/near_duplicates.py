@@ -14,7 +14,9 @@ groups are the connected components of these links.  Callers choose the words in
    Shingles that only one node has in its prefix lead nowhere and are dropped.
 3. *Hubs.*  Near copies of one text share most of their prefixes, and comparing all of them with each other
    would grow with the square of their number.  Each node is first compared with one hub, the node whose
-   prefix is the most common among those it meets.  That joins nearly every such family.
+   prefix is the most common among those it meets.  Nodes that stay outside the component which they meet most
+   often are then compared with a few other members of it, in turns, until a turn adds no link.  That joins
+   nearly every such family.
 4. *The rest.*  Two nodes that are already in one component need no comparison.  All other pairs that share
    enough prefix shingles are compared, so no component is ever missed.  Before texts are moved, 256 parity
    bits per node rule pairs out: shingles are dealt into 256 classes, and a class whose size is odd in one
@@ -54,6 +56,9 @@ _COMPARISON = 20
 _TASK_ROWS = 5000
 #: Members of one hub whose texts one task compares with it.
 _FAMILY_ROWS = 500
+#: Members of a component that a node outside it is compared with in one turn, if it shares this many prefix shingles with them.
+DRAWN = 4
+_FAMILY_SHARE = 3
 #: Rows of one node or label are dealt into this many lanes when they look something up.
 LANES = 16
 _COUNT_SHIFT = np.uint64(64 - COUNT_BITS)
@@ -112,7 +117,7 @@ def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
              pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())], names)
     blocks = [(i, pa.compress(part.tobytes(), "zstd", asbytes=True)) for i, part in enumerate(np.split(counts, 64)) if part.any()]
     if blocks:
-        empty = [pa.nulls(len(blocks), t) for t in (id_type, *[pa.int64()] * 8)]
+        empty = [pa.nulls(len(blocks), t) for t in (id_type, pa.binary(), *[pa.int64()] * 7)]
         yield pa.RecordBatch.from_arrays(
             [*empty, pa.array([i for i, _ in blocks], pa.int32()), pa.array([c for _, c in blocks], pa.binary())], names)
 
@@ -195,13 +200,30 @@ def _hub_pairs(index: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max_by("hub", F.col("times") + F.pmod("hub", F.lit(1000)) / 1e4).alias("hub")).select("hub", "node"))
 
 
-def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
-    """hub, node: all pairs in different components that share enough prefix shingles and may be similar."""
-    named = index.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+def _apart(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries of ``index`` at shingles where components still meet, with their label and the one most frequent there."""
+    named = index.drop("label", "main").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     by_label = named.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows"))
-    # The largest component at each shingle; nodes of the others are paired with every node there.
     largest = by_label.groupBy("shingle").agg(F.max_by("label", "rows").alias("main"), F.count(F.lit(1)).alias("labels"))
-    open_ = settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle").join(nodes.drop("text_key", "size"), "node"))
+    return settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle"))
+
+
+def _family_pairs(apart: DataFrame, turn: int) -> DataFrame:
+    """hub, node: for each node outside the component that it meets most often, some members of that component.
+
+    Each turn draws other members.  All shingles of a family draw the same ones, as far as these have them.
+    """
+    drawn = [F.max_by("node", F.xxhash64("node", F.lit(turn * DRAWN + i))) for i in range(DRAWN)]
+    hubs = apart.filter("label = main").groupBy("shingle").agg(F.array(*drawn).alias("hubs"))
+    met = apart.filter("label != main").join(hubs, "shingle").select("node", F.posexplode("hubs").alias("draw", "hub"))
+    return (met.groupBy("node", "draw", "hub").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= _FAMILY_SHARE)
+            .groupBy("node", "draw").agg(F.max_by("hub", "times").alias("hub")).select("hub", "node").distinct())
+
+
+def _open_pairs(apart: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """hub, node: all pairs in different components that share enough prefix shingles and may be similar."""
+    open_ = settled(apart.join(nodes.drop("text_key", "size"), "node"))
+    # Nodes outside the largest component at a shingle are paired with every node there.
     one, other = open_.filter("label != main").alias("a"), open_.alias("b")
     level = F.greatest("a.level", "b.level")
     needed = F.least("a.extra", "b.extra")
@@ -277,13 +299,21 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), whole_text(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     profile = settled(texts.select("id", "row_key", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        lambda batches: _profile(batches, words), f"id {id_type}, row_key long, text_key long, node long, size long, "
+        lambda batches: _profile(batches, words), f"id {id_type}, row_key binary, text_key long, node long, size long, "
         "parity0 long, parity1 long, parity2 long, parity3 long, block int, counts binary"))
     rows = profile.filter("block is null")
     nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", "size", *_PARITY)))
     index = settled(_prefix_index(texts, _shingle_counts(profile), words, similarity))
     links = settled(_compared(settled(_possible(settled(_hub_pairs(index)), nodes, similarity)), texts, nodes, words, similarity))
-    rest = settled(_compared(settled(_open_pairs(index, components(links), nodes, similarity)), texts, nodes, words, similarity))
+    apart, turn, more = _apart(index, components(links)), 0, True
+    while more:
+        tried = settled(_possible(settled(_family_pairs(apart, turn)), nodes, similarity))
+        found = settled(_compared(tried, texts, nodes, words, similarity))
+        more = not found.isEmpty()
+        if more:
+            links, turn = settled(links.union(found)), turn + 1
+            apart = _apart(apart, components(links))
+    rest = settled(_compared(settled(_open_pairs(apart, nodes, similarity)), texts, nodes, words, similarity))
     labelled = _looked_up(rows, components(links.union(rest)), "node", "row_key").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
              .agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"),
