@@ -15,8 +15,7 @@ groups are the connected components of these links.  Callers choose the words in
 3. *Hubs.*  Near copies of one text share most of their prefixes, and comparing all of them with each other
    would grow with the square of their number.  Each node is first compared with one hub, the node whose
    prefix is the most common among those it meets.  Nodes that stay outside the component which they meet most
-   often are then compared with a few other members of it, in turns, until a turn adds no link.  That joins
-   nearly every such family.
+   often are then compared with a few other members of it.  That joins nearly every such family.
 4. *The rest.*  Two nodes that are already in one component need no comparison.  All other pairs that share
    enough prefix shingles are compared, so no component is ever missed.  Before texts are moved, 256 parity
    bits per node rule pairs out: shingles are dealt into 256 classes, and a class whose size is odd in one
@@ -56,8 +55,8 @@ _COMPARISON = 20
 _TASK_ROWS = 5000
 #: Members of one hub whose texts one task compares with it.
 _FAMILY_ROWS = 500
-#: Members of a component that a node outside it is compared with in one turn, if it shares this many prefix shingles with them.
-DRAWN = 4
+#: Members of a component that a node outside it is compared with, if it shares this many prefix shingles with them.
+DRAWN = 6
 _FAMILY_SHARE = 3
 #: Rows of one node or label are dealt into this many lanes when they look something up.
 LANES = 16
@@ -208,12 +207,12 @@ def _apart(index: DataFrame, labels: DataFrame) -> DataFrame:
     return settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle"))
 
 
-def _family_pairs(apart: DataFrame, turn: int) -> DataFrame:
+def _family_pairs(apart: DataFrame) -> DataFrame:
     """hub, node: for each node outside the component that it meets most often, some members of that component.
 
-    Each turn draws other members.  All shingles of a family draw the same ones, as far as these have them.
+    All shingles of a family draw the same ones, as far as these have them.
     """
-    drawn = [F.max_by("node", F.xxhash64("node", F.lit(turn * DRAWN + i))) for i in range(DRAWN)]
+    drawn = [F.max_by("node", F.xxhash64("node", F.lit(i))) for i in range(DRAWN)]
     hubs = apart.filter("label = main").groupBy("shingle").agg(F.array(*drawn).alias("hubs"))
     met = apart.filter("label != main").join(hubs, "shingle").select("node", F.posexplode("hubs").alias("draw", "hub"))
     return (met.groupBy("node", "draw", "hub").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= _FAMILY_SHARE)
@@ -305,14 +304,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = rows.filter("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("text_key", "size", *_PARITY)))
     index = settled(_prefix_index(texts, _shingle_counts(profile), words, similarity))
     links = settled(_compared(settled(_possible(settled(_hub_pairs(index)), nodes, similarity)), texts, nodes, words, similarity))
-    apart, turn, more = _apart(index, components(links)), 0, True
-    while more:
-        tried = settled(_possible(settled(_family_pairs(apart, turn)), nodes, similarity))
-        found = settled(_compared(tried, texts, nodes, words, similarity))
-        more = not found.isEmpty()
-        if more:
-            links, turn = settled(links.union(found)), turn + 1
-            apart = _apart(apart, components(links))
+    apart = _apart(index, components(links))
+    tried = settled(_possible(settled(_family_pairs(apart)), nodes, similarity))
+    links = settled(links.union(_compared(tried, texts, nodes, words, similarity)))
+    apart = _apart(apart, components(links))
     rest = settled(_compared(settled(_open_pairs(apart, nodes, similarity)), texts, nodes, words, similarity))
     labelled = _looked_up(rows, components(links.union(rest)), "node", "row_key").withColumn("label", F.coalesce("label", "node"))
     first = (labelled.filter("label is not null").groupBy("label")
