@@ -1,11 +1,14 @@
-"""How far visitors get: from a first page view to a product, the cart and a purchase."""
+"""How far visitors get, from a first page view to a purchase, and which traffic source brought the buyers."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import json_field
+from ..functions.text import json_field, json_number
+from ..operators.asof import with_latest
 from ..operators.joins import looked_up
 from ..operators.versions import first_delivered
 from ..session import ensure_checkpoint_dir
@@ -59,3 +62,30 @@ b AS (SELECT user_id, min(event_time) AS since FROM s JOIN c USING (user_id) WHE
 SELECT u.source, count(*) AS users, count(v.since) AS viewed, count(c.since) AS carted, count(b.since) AS bought,
        count(b.since) / count(*) AS conversion
 FROM u LEFT JOIN v USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN b USING (user_id) GROUP BY 1"""
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Purchases, buyers and revenue per traffic source that last brought the buyer to the shop, at most ``within`` before."""
+    ensure_checkpoint_dir(spark)
+    events = first_delivered(Tables(spark, data_dir).user_events.drop("session_id")).filter(F.col("user_id").isNotNull())
+    events = events.withColumn("event_type", F.lower(F.trim("event_type"))).filter(F.col("event_type").isin("page_view", "purchase"))
+    bought = F.col("event_type") == "purchase"
+    visit = F.struct("event_time", "event_id", json_field("ref").alias("source"))
+    steps = events.select("user_id", "event_time", bought.alias("bought"), F.when(bought, json_number("revenue")).alias("revenue"),
+                          F.when(~bought & F.col("event_time").isNotNull(), visit).alias("visit")).checkpoint()
+    purchases = with_latest(steps, "user_id", "event_time", "visit", "touch").filter("bought")
+    source = F.when(F.col("touch.event_time") >= F.col("event_time") - F.lit(within), F.col("touch.source"))
+    return (purchases.groupBy(source.alias("source"), "user_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
+            .groupBy("source").agg(F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers"), F.sum("revenue").alias("revenue")))
+
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH e AS (SELECT * FROM user_events QUALIFY row_number() OVER (
+    PARTITION BY event_id ORDER BY received_at, event_time, user_id NULLS LAST, event_type, properties NULLS LAST) = 1),
+s AS (SELECT user_id, event_id, event_time, lower(trim(event_type)) AS kind, CASE WHEN json_valid(properties) THEN properties END AS fields
+      FROM e WHERE user_id IS NOT NULL),
+t AS (SELECT p.user_id, TRY_CAST(json_extract_string(p.fields, '$.revenue') AS DOUBLE) AS revenue, json_extract_string(v.fields, '$.ref') AS source
+      FROM s p LEFT JOIN s v ON v.user_id = p.user_id AND v.kind = 'page_view' AND v.event_time BETWEEN p.event_time - INTERVAL 30 DAY AND p.event_time
+      WHERE p.kind = 'purchase'
+      QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY v.event_time DESC NULLS LAST, v.event_id DESC) = 1)
+SELECT source, count(*) AS purchases, count(DISTINCT user_id) AS buyers, sum(revenue) AS revenue FROM t GROUP BY 1"""
