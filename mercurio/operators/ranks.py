@@ -24,6 +24,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -34,9 +36,10 @@ def _bucket_count(df: DataFrame) -> int:
 
 def _ranked(df: DataFrame, value: str, by: Sequence[str], buckets: int | None):
     by = list(by)
+    ensure_checkpoint_dir(df.sparkSession)
     counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("cnt"))
-              .withColumn("_v", F.col(value).cast("double")))
+              .withColumn("_v", F.col(value).cast("double"))).checkpoint()  # read for the limits, the places and the offsets
     nb = buckets or _bucket_count(df)
     probs = [i / nb for i in range(1, nb)]
     cuts = sorted({c for c in counts.approxQuantile("_v", probs, 1.0 / (4 * nb)) if c == c})

@@ -18,7 +18,7 @@ from ..functions.money import MONEY_SUM, line_gross
 from ..functions.text import decimal_number
 from ..operators.joins import broadcast_summary
 from ..operators.ranks import attach_ranks, exact_quantiles, row_positions
-from ..session import use_utc
+from ..session import ensure_checkpoint_dir, use_utc
 from ..sources.tables import Tables
 from . import facts
 from .oracle_sql import CURRENT_ORDERS, CURRENT_SHOPPERS, ORDER_VALUES, UNIQUE_LINES, VALUED, with_
@@ -27,10 +27,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders that have a value, with ``value`` (double) and their channel."""
+    """Current orders that have a value, with ``value`` (double) and their channel; computed once, as most statistics read them often."""
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
-    return facts.valued_orders(t.shop_orders, t.order_lines)
+    return facts.valued_orders(t.shop_orders, t.order_lines).checkpoint()
 
 
 def bias_corrected_skewness(g1: F.Column, n: F.Column) -> F.Column:

@@ -1,16 +1,17 @@
 """Resampling: Poisson bootstrap intervals, sampling distributions and permutation tests.
 
-Random draws are hashes of (row key, replicate, seed), so a run gives the same
+Random draws depend on (row key or value, replicate, seed) alone, so a run gives the same
 answer however the data is partitioned and after any task retry.  The
-bootstrap uses Poisson(1) weights: each row contributes to every replicate with
-an independent weight, so replicate sums combine map-side like any aggregate.
+bootstrap weighs each row by a Poisson(1) number in every replicate.  The weights of equal values add up to
+one Poisson number, whose mean is how often the value occurs, so the work grows with distinct values.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,6 @@ from ..operators.ranks import exact_quantiles, value_ranks
 from .describe import order_values
 
 _UNIT = float(2 ** 53)
-# Cumulative Poisson(1) probabilities P(W <= k) for inverse-transform weights, up to the finest draw there is.
-POISSON1_CDF = [p for p in accumulate(math.exp(-1) / math.factorial(k) for k in range(25)) if p < 1 - 1 / _UNIT]
 
 
 def uniform_hash(*cols: Column) -> Column:
@@ -27,11 +26,20 @@ def uniform_hash(*cols: Column) -> Column:
     return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
 
 
-def poisson_weight(u: Column) -> Column:
-    w = F.lit(0)
-    for p in POISSON1_CDF:
-        w = w + (u > F.lit(p)).cast("int")
-    return w
+def resampled(replicates: int, seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Turns batches of (channel, value, times, key) into each channel's weight and weighted sum in every replicate."""
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for channel, value, times, key in batch.itertuples(index=False):
+                weights = np.random.default_rng([seed, key]).poisson(times, replicates)
+                total = sums.setdefault(channel, np.zeros((2, replicates)))
+                total[0] += weights
+                total[1] += weights * value
+        for channel, (weights, total) in sums.items():
+            yield pd.DataFrame({"channel": channel, "r": np.arange(replicates), "n_w": weights, "sw": total})
+
+    return draw
 
 
 def bootstrap_interval(spark: SparkSession, data_dir: str, replicates: int = 1000, confidence: float = 0.95,
@@ -40,10 +48,10 @@ def bootstrap_interval(spark: SparkSession, data_dir: str, replicates: int = 100
     v = order_values(spark, data_dir).select("order_id", "channel", "value")
     exact = v.groupBy("channel").agg(F.count("value").alias("n"), F.avg("value").alias("sample_mean"),
                                      (F.stddev_samp("value") / F.sqrt(F.count("value"))).alias("se"))
-    reps = v.select("channel", "value", "order_id", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("r"))
-    reps = reps.withColumn("u", uniform_hash(F.col("order_id"), F.col("r"), F.lit(seed)))
-    boot = (reps.withColumn("w", poisson_weight(F.col("u"))).groupBy("channel", "r")
-            .agg(F.sum(F.col("w") * F.col("value")).alias("sw"), F.sum("w").alias("n_w"))
+    values = v.groupBy("channel", "value").agg(F.count(F.lit(1)).alias("times"))
+    keyed = values.withColumn("key", F.shiftrightunsigned(F.xxhash64("channel", "value"), 1))
+    boot = (keyed.mapInPandas(resampled(replicates, seed), "channel string, r int, n_w double, sw double").groupBy("channel", "r")
+            .agg(F.sum("sw").alias("sw"), F.sum("n_w").alias("n_w"))
             .filter(F.col("n_w") > 0).select("channel", "r", (F.col("sw") / F.col("n_w")).alias("m")))
     tail = (1 - confidence) / 2
     q = exact_quantiles(boot, "m", {"lower": tail, "upper": 1 - tail}, ["channel"]).drop("n")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY_SUM, line_gross, line_margin, line_net
 from ..operators.joins import bounded_broadcast
-from ..session import fresh_location, use_utc
+from ..session import ensure_checkpoint_dir, fresh_location, use_utc
 from ..sources.tables import REFERENCE_ROW_BOUNDS, Tables
 from . import facts
 from .oracle_sql import CURRENT_ORDERS, CURRENT_SHOPPERS, UNIQUE_LINES, CATEGORY_TREE, with_
@@ -103,21 +103,27 @@ FROM ln l JOIN cur o USING (order_id) GROUP BY 1"""
 # ---------------------------------------------------------------- executive summary
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: total sales, orders, mean ticket, top category with its sales, top region."""
+    """One row: total sales, orders, mean ticket, top category with its sales, top region.
+
+    Lines are joined to their orders once and reduced to a row for each product and region, from which all figures follow.
+    """
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     lines = facts.unique_lines(t.order_lines).join(
         facts.current_orders(t.shop_orders, "shipping_region"), "order_id")
-    lines = lines.withColumn("net", line_net())
-    totals = lines.agg(F.sum("net").cast(MONEY_SUM).alias("total_sales"),
-                       F.countDistinct("order_id").alias("orders"))
+    # The first line of an order counts for the order.
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("line_id")) == 1
+    sums = (lines.select("product_id", "shipping_region", line_net().alias("net"), first.alias("first"))
+            .groupBy("product_id", "shipping_region").agg(F.sum("net").cast(MONEY_SUM).alias("net"), F.count_if("first").alias("orders")).checkpoint())
+    totals = sums.agg(F.sum("net").cast(MONEY_SUM).alias("total_sales"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"))
     products = bounded_broadcast(t.products.select("product_id", "category_id"), REFERENCE_ROW_BOUNDS["products"])
-    by_cat = (lines.groupBy("product_id").agg(F.sum("net").alias("net"))
+    by_cat = (sums.groupBy("product_id").agg(F.sum("net").alias("net"))
               .join(products, "product_id")
               .groupBy("category_id").agg(F.sum("net").cast(MONEY_SUM).alias("sales"))
               .filter(F.col("category_id").isNotNull())
               .orderBy(F.col("sales").desc_nulls_last(), F.col("category_id")).limit(1))
-    by_region = (lines.groupBy(F.trim("shipping_region").alias("region")).agg(F.sum("net").alias("sales"))
+    by_region = (sums.groupBy(F.trim("shipping_region").alias("region")).agg(F.sum("net").alias("sales"))
                  .filter(F.col("region").isNotNull())
                  .orderBy(F.col("sales").desc_nulls_last(), F.col("region")).limit(1))
     tot = totals.first()

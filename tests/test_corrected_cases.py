@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mercurio.plans import describe, inference, resampling, sales
@@ -50,11 +51,11 @@ def test_t_tail_at_huge_degrees_of_freedom_is_the_normal_one():
         assert math.isclose(betainc(5e8, 0.5, 1e9 / (1e9 + t * t)), math.erfc(t / math.sqrt(2)), rel_tol=1e-6)
 
 
-def test_poisson_weights_have_no_top():
-    greatest = len(resampling.POISSON1_CDF)
-    beyond = sum(math.exp(-1) / math.factorial(k) for k in range(greatest + 1, greatest + 20))
-    assert beyond < 2 ** -53  # rarer than the finest step between two draws
-    assert math.isclose(resampling.POISSON1_CDF[1], 2 / math.e)
+def test_weights_of_a_repeated_value_are_poisson():
+    draw = resampling.resampled(4000, 7)
+    found = next(draw(iter([pd.DataFrame({"channel": ["web"], "value": [2.0], "times": [900], "key": [5]})])))
+    assert math.isclose(found.n_w.mean(), 900, rel_tol=0.01) and math.isclose(found.n_w.var(), 900, rel_tol=0.1)
+    assert found.n_w.max() > 950 and (found.sw == 2 * found.n_w).all()
 
 
 def test_raw_values_are_not_shuffled_by_channel(spark, monkeypatch):
