@@ -112,15 +112,15 @@ def draw_mix(docs: DataFrame, plan: MixPlan, levels: Mapping[str, Column], id_co
     """The rows of ``docs`` drawn by ``plan``, once for each ``epoch`` (from 0) that uses them."""
     named = [F.when(value.isin(*(set(plan.weights[level]) - {OTHER})), value).otherwise(OTHER)
              for level, value in levels.items()]
-    keys = {"leaf": F.concat_ws("/", *named), "tokens": estimated_tokens(text_col),
+    keys = {"leaf": F.array(*named), "tokens": estimated_tokens(text_col),
             "drawn": F.xxhash64(F.lit(plan.seed), id_col, text_col)}
     rows = docs.select(*(value.alias(name) for name, value in keys.items()))
-    totals = {tuple(r.leaf.split("/")): r.tokens for r in rows.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
+    totals = {tuple(r.leaf): r.tokens for r in rows.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
     budgets = leaf_budgets(plan.budget_share * sum(totals.values()), totals, [plan.weights[x] for x in levels], plan.max_epochs)
     spark = docs.sparkSession
     spending = spark.createDataFrame(
-        [("/".join(leaf), int(n // totals[leaf]), float(n % totals[leaf])) for leaf, n in budgets.items()] if totals else [],
-        "leaf string, epochs int, rest double")
+        [(list(leaf), int(n // totals[leaf]), float(n % totals[leaf])) for leaf, n in budgets.items()] if totals else [],
+        "leaf array<string>, epochs int, rest double")
     thresholds = spending.join(_threshold(rows, spending), "leaf", "left")
     epochs = F.when(_place(F.col("epochs")) <= F.col("last_place"), F.col("epochs")).otherwise(F.col("epochs") - 1)
     columns = [c for c in docs.columns if c != "epoch"]

@@ -124,7 +124,10 @@ class PieceCodec:
         return data.tobytes().replace(b" ", _MARK), np.r_[np.repeat(places[:-1], width), places[-1]]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids with begin and end, and the source byte span (start, end) of each."""
+        """Ids with begin and end, and the source byte span (start, end) of each.
+
+        Should the pieces not add up to the normalised text, each gets the span of the whole text.
+        """
         normal, places = self.normalise(text)
         ids = np.array(self._plain.encode(normal.decode()), np.uint32)
         sizes = self._sizes[ids]
@@ -132,9 +135,10 @@ class PieceCodec:
             surfaces = self._plain.encode(normal.decode(), out_type=str)
             sizes[unknown] = [len(surfaces[i].encode()) for i in unknown]
         ends = np.cumsum(sizes)
-        if len(normal) != (ends[-1] if len(ends) else 0):
-            raise ValueError("the pieces do not cover the normalised text")
         first, last = np.uint32([self._whole.bos_id()]), np.uint32([self._whole.eos_id()])
+        if len(normal) != (ends[-1] if len(ends) else 0):
+            all_ids = np.concatenate([first, ids, last])
+            return all_ids, np.zeros(len(all_ids), np.uint32), np.full(len(all_ids), places[-1], np.uint32)
         starts = places[ends - sizes]
         return (np.concatenate([first, ids, last]), np.r_[0, starts, places[-1]].astype(np.uint32),
                 np.r_[0, places[ends], places[-1]].astype(np.uint32))

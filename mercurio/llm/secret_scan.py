@@ -5,7 +5,7 @@ access key id (``access``) and a long hexadecimal run (``hex``).  Two further ki
 when their bytes prove what they are.  Base64 and hexadecimal candidates are decoded; a
 ``private_key`` must parse as nested tag-length-value fields that fill their parents exactly and have
 the layout of a known private key, or as the length-prefixed fields of an OpenSSH key.  Its span ends
-where its own header says, whatever follows; line breaks may be escaped, as in JSON.  A
+where its own header says, whatever follows; its lines may be indented, and line breaks escaped, as in JSON.  A
 ``signed_token`` must start with a JSON header that names its algorithm.  Random strings of the same
 alphabet fail these checks, so the two kinds stay precise without a keyword beside them.
 
@@ -37,11 +37,15 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 # An encoded key starts with a sequence tag (M) or the OpenSSH magic (b3Blbn), also right after an escaped line break.
 _BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3Blbn)[A-Za-z0-9+/]{30,}")
-_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)?([A-Za-z0-9+/]+)")
+_LINE = re.compile(r"(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?([A-Za-z0-9+/]+)")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+#: Cipher, key derivation and its options end within this many bytes of an OpenSSH key.
+_OPENSSH_HEAD = 1024
+#: Object ids of password-based encryption, 1.2.840.113549.1.5 and 1.2.840.113549.1.12.1, start with these bytes.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -77,11 +81,11 @@ def stated_size(data: bytes) -> int:
         return 0
     width = max(data[1] - 0x80, 0)
     size = int.from_bytes(data[2:2 + width], "big") if width else data[1]
-    return 2 + width + size if width <= 4 and data[2 + width] == _INTEGER else 0
+    return 2 + width + size if width <= 4 and data[2 + width] in (_INTEGER, _SEQUENCE) else 0
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: PKCS #8, PKCS #1, SEC 1 or the OpenSSH format."""
+    """Whether ``data`` is a private key: PKCS #8 (encrypted too), PKCS #1, SEC 1 or the OpenSSH format."""
     if data.startswith(_OPENSSH_MAGIC):
         at, strings = len(_OPENSSH_MAGIC), 0
         while strings < 3:  # cipher, key derivation, its options
@@ -97,6 +101,9 @@ def is_private_key(data: bytes) -> bool:
     if tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS]:
         algorithm = _fields(inner[1][1])
         return bool(algorithm) and algorithm[0][0] == _OBJECT_ID
+    if tags == [_SEQUENCE, _OCTETS]:
+        algorithm = _fields(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == _OBJECT_ID and algorithm[0][1].startswith(_PASSWORD_BASED)
     if tags[:2] == [_INTEGER, _OCTETS]:
         return inner[0][1] == b"\x01" and len(inner[1][1]) >= 16
     return len(tags) >= 9 and set(tags[:9]) == {_INTEGER}
@@ -127,6 +134,21 @@ def _decoded(text: str, start: int, size: int | None = None) -> tuple[bytes, int
     return base64.b64decode(packed + "=" * (-len(packed) % 4)), end
 
 
+def _openssh_size(text: str, start: int) -> int:
+    """How long the OpenSSH key at ``start`` says it is, in bytes; 0 if its head is not one.
+
+    Twice as much is decoded each time until the key ends, so a key costs in proportion to its own length.
+    """
+    known = _OPENSSH_HEAD
+    data = _decoded(text, start, known)[0]
+    if not is_private_key(data):
+        return 0
+    while stated_size(data) == len(data) and len(data) > known - 3:
+        known *= 2
+        data = _decoded(text, start, known)[0]
+    return stated_size(data)
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every private key in base64."""
     done = 0
@@ -135,7 +157,7 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
             continue
         size = stated_size(base64.b64decode(m[0][:32]))
         if size and m[0].startswith("b3"):
-            size = stated_size(_decoded(text, m.start())[0])
+            size = _openssh_size(text, m.start())
         if size:
             data, end = _decoded(text, m.start(), size)
             if is_private_key(data):

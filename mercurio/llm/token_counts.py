@@ -6,7 +6,7 @@ up, encodes only the distinct texts that have no count yet, appends these to the
 every document with its count.  Copies within a run and texts known from earlier runs cost a lookup.
 
 The content is normalised before it is digested as the tokenizer does it first of all: a space becomes
-its visible mark.  The cache folder takes one writing run at a time.
+its visible mark.  Two runs that write at once may both store the count of a text; it is read once.
 
 Edge cases: a NULL text counts as empty (no bytes, no tokens); repeated rows and NULL ids each return
 their row; an empty table returns no rows and leaves the cache as it was; other columns play no part.
@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from mercurio.llm.corpus import only_keys, read_documents, settled, whole_text
 from mercurio.llm.piece_encoding import read_model
 from mercurio.plans.storage import has_data
-from mercurio.session import fresh_location
+from mercurio.session import workspace_root
 
 #: Tokens that fit into one training window.
 WINDOW_TOKENS = 4096
@@ -36,7 +36,7 @@ def _stored_counts(spark: SparkSession, cache_dir: str, tokenizer: str) -> DataF
     """content, n_tokens: the counts known for this tokenizer version."""
     stored = (spark.read.schema(_CACHE_COLUMNS).parquet(cache_dir) if has_data(spark, cache_dir)
               else spark.createDataFrame([], _CACHE_COLUMNS))
-    return stored.filter(F.col("tokenizer") == tokenizer).select("content", "n_tokens")
+    return stored.filter(F.col("tokenizer") == tokenizer).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
 
 def count_tokens(docs: DataFrame, cache_dir: str, model: bytes, id_col: str = "doc_id",
@@ -69,8 +69,8 @@ def token_count_report(spark: SparkSession, data_dir: str, cache_dir: str | None
                        model_path: str | None = None) -> DataFrame:
     """Per document: bytes, tokens, and whether it exceeds one training window.
 
-    Name a ``cache_dir`` to share counts between runs; without one the run starts a cache of its own.
+    Counts are shared between runs through ``cache_dir``, by default a folder of the workspace.
     """
-    cache_dir = cache_dir or fresh_location(spark, "token-counts")
+    cache_dir = cache_dir or f"{workspace_root(spark)}/mercurio/token-counts"
     counts = count_tokens(read_documents(spark, data_dir), cache_dir, read_model(model_path))
     return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)

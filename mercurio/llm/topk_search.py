@@ -141,7 +141,10 @@ def _search(k: int):
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """query_id, rank, vec_id, score: for each row that ``is_query`` marks, its ``k`` best other rows."""
+    """query_id, rank, vec_id, score: for each row that ``is_query`` marks, its ``k`` best other rows.
+
+    Empty vectors have no direction to compare and take no part.
+    """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
                            F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"),
