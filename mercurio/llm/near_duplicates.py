@@ -11,6 +11,7 @@ groups are the connected components of these links.  Callers choose the words in
    first few shingles of both, the prefixes, must share at least one; prefixes that are longer by k must
    share k + 1.  Each node picks the length that promises the least work: its prefix shingles' counts say
    how many candidates a length brings, and requiring more shared shingles removes most of them.
+   Between two given nodes both sizes are known, and only the part of each prefix that these sizes call for counts.
    Shingles that only one node has in its prefix lead nowhere and are dropped.
 3. *Hubs.*  Near copies of one text share most of their prefixes, and comparing all of them with each other
    would grow with the square of their number.  Each node is first compared with one hub, the node whose
@@ -69,10 +70,10 @@ def similar(one: np.ndarray, other: np.ndarray, similarity: int) -> bool:
 
 
 def prefix(values: np.ndarray, counts: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, int, float]:
-    """(shingles, levels, extra, crowd) of one set: its prefix, from rare to common.
+    """(shingles, places, extra, crowd) of one set: its prefix, from rare to common.
 
-    A prefix with level k shares at least k shingles of level k or less with every similar set's prefix of
-    the same level.  ``extra`` is the level chosen, ``crowd`` the mean count of the shingles.
+    ``extra`` is the number of prefix shingles that a similar set with the same or a greater ``extra`` shares
+    at least; ``places`` count from 0, ``crowd`` is the mean count of the shingles.
     """
     common = counts[(values >> _COUNT_SHIFT).astype(np.int64)]
     order = np.argsort(common, kind="stable")  # the values are sorted, so equal counts keep one order for all sets
@@ -83,8 +84,7 @@ def prefix(values: np.ndarray, counts: np.ndarray, similarity: int) -> tuple[np.
     cost = met[sizes - 1] * (1 + _COMPARISON / (sizes - shortest + 1))
     extra = int(np.argmin(cost)) + 1
     length = shortest + extra - 1
-    levels = np.maximum(np.arange(length) - shortest + 2, 1)
-    return values[order[:length]], levels, extra, float(met[length - 1] / length)
+    return values[order[:length]], np.arange(length), extra, float(met[length - 1] / length)
 
 
 def signature(values: np.ndarray) -> int:
@@ -139,7 +139,7 @@ def _shingle_counts(profile: DataFrame) -> np.ndarray:
 
 
 def _prefix_index(docs: DataFrame, counts: np.ndarray, words: int, similarity: int) -> DataFrame:
-    """shingle, node, size, level, extra, crowd: the prefix entries whose shingle another node has too."""
+    """shingle, node, size, place, extra, crowd: the prefix entries whose shingle another node has too."""
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
     usual = 2 * float(counts.mean())
 
@@ -152,23 +152,23 @@ def _prefix_index(docs: DataFrame, counts: np.ndarray, words: int, similarity: i
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                values, levels, extra, crowd = prefix(found, counts, similarity)
+                values, places, extra, crowd = prefix(found, counts, similarity)
                 pieces = 1 + np.maximum(counts[(values >> _COUNT_SHIFT).astype(np.int64)] - usual, 0) // _TASK_ROWS
-                parts.append((values.view(np.int64), np.full(len(values), node), np.full(len(values), len(found)), levels,
+                parts.append((values.view(np.int64), np.full(len(values), node), np.full(len(values), len(found)), places,
                               np.full(len(values), extra), np.full(len(values), crowd), pieces))
             if parts:
                 columns = [np.concatenate(c) for c in zip(*parts)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _ENTRY_TYPES)], _ENTRY_NAMES)
 
     found = docs.select(whole_text().alias("text")).mapInArrow(
-        entries, "shingle long, node long, size int, level short, extra short, crowd float, pieces int")
+        entries, "shingle long, node long, size int, place int, extra short, crowd float, pieces int")
     piece = Window.partitionBy("shingle", F.pmod("node", "pieces"))
     met = (F.min("node").over(piece) != F.max("node").over(piece)) | (F.col("pieces") > 1)
     return found.withColumn("met", met).filter("met").drop("met", "pieces")
 
 
-_ENTRY_NAMES = ["shingle", "node", "size", "level", "extra", "crowd", "pieces"]
-_ENTRY_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16(), pa.float32(), pa.int32()]
+_ENTRY_NAMES = ["shingle", "node", "size", "place", "extra", "crowd", "pieces"]
+_ENTRY_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int16(), pa.float32(), pa.int32()]
 
 
 def _may_be_similar(similarity: int) -> Column:
@@ -179,6 +179,17 @@ def _may_be_similar(similarity: int) -> Column:
     return (100 * smaller >= similarity * larger) & ((100 + similarity) * apart <= (100 - similarity) * (smaller + larger))
 
 
+def _early_enough(needed: Column, similarity: int) -> Column:
+    """Whether the places of a shingle in ``a`` and ``b`` count towards the ``needed`` ones that similar sets share.
+
+    Similar sets share ``overlap`` shingles at least.  All but ``overlap - needed`` shingles of each, rare ones
+    first, then hold ``needed`` shared ones.
+    """
+    both = F.col("a.size").cast("long") + F.col("b.size")
+    overlap = F.ceil(similarity * both / (100 + similarity))
+    return (F.col("a.place") < F.col("a.size") - overlap + needed) & (F.col("b.place") < F.col("b.size") - overlap + needed)
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """The rows of ``pairs`` (hub, node) that may be similar, before any text is moved."""
     traits = F.struct("size", *_PARITY)
@@ -203,10 +214,9 @@ def _open_pairs(index: DataFrame, labels: DataFrame, nodes: DataFrame, similarit
     largest = by_label.groupBy("shingle").agg(F.max_by("label", "rows").alias("main"), F.count(F.lit(1)).alias("labels"))
     open_ = settled(named.join(largest.filter("labels > 1").drop("labels"), "shingle").join(nodes.drop("text_key", "size"), "node"))
     one, other = open_.filter("label != main").alias("a"), open_.alias("b")
-    level = F.greatest("a.level", "b.level")
     needed = F.least("a.extra", "b.extra")
     pairs = one.join(other, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
-                     & (level <= needed) & _may_be_similar(similarity)
+                     & _early_enough(needed, similarity) & _may_be_similar(similarity)
                      & ((F.col("b.label") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))))
     return (pairs.groupBy(F.least("a.node", "b.node").alias("hub"), F.greatest("a.node", "b.node").alias("node"), needed.alias("needed"))
             .agg(F.count(F.lit(1)).alias("shared")).filter("shared >= needed").select("hub", "node"))
