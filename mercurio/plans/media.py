@@ -2,15 +2,16 @@
 
 The title catalogue is a reference table with a known row bound, so its
 (title, genre) pairs are broadcast; the user side is never broadcast.
-Per-user top-k lists are ranked within each user's candidates, which are
-bounded by the catalogue size.
+Per-user top-k lists are chosen where the user's watched titles are gathered.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,45 +28,67 @@ def _plays(t: Tables) -> DataFrame:
     return t.playback_events.distinct().join(titles, "content_id")
 
 
+_BEST = "user_id bigint, best array<struct<content_id:bigint,title:string,affinity:bigint>>"
+
+
 def recommendations(t: Tables, top: int = 10) -> DataFrame:
-    """user_id, rank, content_id, title, affinity: the top unwatched titles by shared genres.
+    """user_id, best: each user's top unwatched titles by shared genres, as an array of (content_id, title, affinity).
 
-    A title's affinity for a user depends only on the title's set of genres, so users are scored
-    against genre sets, not titles.  Only the first ``top`` + (titles of that set the user watched)
-    titles of a set, in content_id order, can make the user's list; just those are expanded,
-    which keeps the work per user bounded by the number of genre sets instead of the catalogue.
+    A title's affinity for a user depends only on its set of genres, so users are scored against genre sets, not
+    titles.  Sets are taken by falling affinity until they hold ``top`` unwatched titles; of each, only the first
+    ``top`` + (titles of that set the user watched), in content_id order, can make the list.  All of this happens
+    where a user's watched titles are gathered, so only those are shuffled.  Rows are sorted by user in each partition.
     """
-    bound = REFERENCE_ROW_BOUNDS["titles"]
-    sets = (t.titles.select("content_id", "title", F.array_sort(F.array_distinct("genres")).alias("genre_set"))
-            .filter(F.size("genre_set") > 0))
-    # catalogue-sized: numbering the titles of each genre set needs no shuffle of user data
-    sets = sets.withColumn("pos", F.row_number().over(Window.partitionBy("genre_set").orderBy("content_id")))
-    set_genres = bounded_broadcast(sets.select("genre_set").distinct().select(
-        "genre_set", F.explode("genre_set").alias("genre")), bound * 20)
-    set_titles = bounded_broadcast(sets.select("genre_set", "pos", "content_id", "title"), bound)
-    watched = _plays(t).select("user_id", "content_id").distinct()
-    watched_sets = watched.join(bounded_broadcast(sets.select("content_id", "genre_set"), bound), "content_id")
-    user_genres = (watched_sets.select("user_id", F.explode("genre_set").alias("genre"))
-                   .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("w")))
-    scored = (user_genres.join(set_genres, "genre").groupBy("user_id", "genre_set")
-              .agg(F.sum("w").alias("affinity")))
-    seen = watched_sets.groupBy("user_id", "genre_set").agg(F.count(F.lit(1)).alias("seen"))
-    reach = (scored.join(seen, ["user_id", "genre_set"], "left")
-             .withColumn("reach", F.lit(top) + F.coalesce(F.col("seen"), F.lit(0))))
-    expanded = reach.select("user_id", "genre_set", "affinity",
-                            F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("pos"))
-    cand = (expanded.join(set_titles, ["genre_set", "pos"])
-            .join(watched, ["user_id", "content_id"], "left_anti"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("affinity").desc(), "content_id"))
-    top_rows = cand.withColumn("rank", rank).filter(F.col("rank") <= top)
-    return top_rows.select("user_id", F.col("rank").cast("int"), "content_id", "title",
-                           F.col("affinity").cast("bigint"))
+    # The catalogue is a reference table, which every task needs whole.
+    titles = t.titles.filter(F.size("genres") > 0).select("content_id", "title", F.array_sort(F.array_distinct("genres")).alias("genres"))
+    shared = t.spark.sparkContext.broadcast([tuple(row) for row in titles.orderBy("content_id").collect()])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        catalogue = shared.value
+        ids = np.array([row[0] for row in catalogue], np.int64)
+        sets, of_set = {}, np.empty(len(ids), np.int64)
+        for i, (_, _, genres) in enumerate(catalogue):
+            of_set[i] = sets.setdefault(tuple(genres), len(sets))
+        genres = sorted({g for found in sets for g in found if g is not None})
+        holds = np.array([[g in found for g in genres] for found in sets], np.int64).reshape(len(sets), len(genres))
+        common = holds @ holds.T  # genres that two sets share
+        members = [np.flatnonzero(of_set == i) for i in range(len(sets))]
+        sizes, free = np.array([len(m) for m in members], np.int64), np.ones(len(ids), bool)
+
+        def best(watched: list[int]) -> list[dict]:
+            places = np.searchsorted(ids, watched)
+            places = places[ids[np.minimum(places, len(ids) - 1)] == watched] if len(ids) else places[:0]
+            seen = np.bincount(of_set[places], minlength=len(sets))
+            affinity = seen @ common
+            order = np.argsort(-affinity, kind="stable")
+            enough = np.searchsorted(np.cumsum((sizes - seen)[order]), top)
+            least = max(affinity[order[enough]], 1) if enough < len(order) else 1
+            near = [members[i][:top + seen[i]] for i in np.flatnonzero(affinity >= least)]
+            if not near:
+                return []
+            found = np.concatenate(near)
+            free[places] = False
+            found = found[free[found]]
+            free[places] = True
+            found = found[np.argsort(found - affinity[of_set[found]] * len(ids))[:top]]
+            return [{"content_id": catalogue[i][0], "title": catalogue[i][1], "affinity": int(affinity[of_set[i]])} for i in found.tolist()]
+
+        for batch in batches:
+            lists = [best(watched) for watched in batch.column("watched").to_pylist()]
+            kind = pa.list_(pa.struct([("content_id", pa.int64()), ("title", pa.string()), ("affinity", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(lists, kind)], ["user_id", "best"])
+
+    # Repeats go first, so a busy account brings at most the catalogue into one task.
+    plays = t.playback_events.select("user_id", "content_id").distinct()
+    tasks = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    watched = plays.repartition(tasks, "user_id").groupBy("user_id").agg(F.collect_list("content_id").alias("watched"))
+    return watched.sortWithinPartitions("user_id").mapInArrow(choose, _BEST).filter(F.size("best") > 0)
 
 
 def genre_recommendations(spark: SparkSession, data_dir: str, top: int = 10, target: str | None = None) -> DataFrame:
     """Per user, the top unwatched titles by genre affinity; written keyed by user for lookups."""
-    recs = recommendations(Tables(spark, data_dir), top)
-    laid_out = recs.repartition("user_id").sortWithinPartitions("user_id", "rank")
+    recs = recommendations(Tables(spark, data_dir), top).select("user_id", F.posexplode("best").alias("place", "title"))
+    laid_out = recs.select("user_id", (F.col("place") + 1).alias("rank"), "title.*")
     return store_and_read(laid_out, target or fresh_location(spark, "genre_recommendations"))
 
 
@@ -83,9 +106,8 @@ FROM r JOIN titles t USING (content_id) WHERE r.rank <= 10"""
 
 def recommendation_map(spark: SparkSession, data_dir: str, top: int = 10, target: str | None = None) -> DataFrame:
     """Per user, a map from recommended title id to affinity score, stored for key lookups."""
-    recs = recommendations(Tables(spark, data_dir), top)
-    maps = recs.groupBy("user_id").agg(F.map_from_entries(F.collect_list(
-        F.struct("content_id", F.col("affinity").cast("double")))).alias("scores"))
+    scores = F.transform("best", lambda title: F.struct(title["content_id"], title["affinity"].cast("double")))
+    maps = recommendations(Tables(spark, data_dir), top).select("user_id", F.map_from_entries(scores).alias("scores"))
     return store_and_read(maps, target or fresh_location(spark, "recommendation_map"))
 
 

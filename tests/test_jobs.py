@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from mercurio.plans import inference, loads, describe
+from mercurio.plans import inference, loads, describe, media
 from mercurio.plans.catalog import reassign_categories
+from mercurio.sources.tables import Tables
 from mercurio.streaming import events
 
 
@@ -260,3 +261,20 @@ def test_sketches_within_stated_error(spark, data_dir):
     for r in sampling.approx_daily_users(spark, path).collect():
         n = exact[r["day"]]
         assert r["users"] == n if n <= 100 else abs(r["users"] - n) <= 0.15 * n
+
+
+def test_recommendations_shuffle_watched_titles_only(spark, tmp_path):
+    titles = [(i, f"t{i}", [g for g, d in (("a", 2), ("b", 3), ("c", 5)) if i % d == 0]) for i in range(90)]
+    plays = [(u, (u * 7 + k * k) % 95) for u in range(40) for k in range(u % 9 + 1)] * 2
+    spark.createDataFrame(titles, "content_id long, title string, genres array<string>").write.parquet(f"{tmp_path}/titles.parquet")
+    spark.createDataFrame(plays, "user_id long, content_id long").write.parquet(f"{tmp_path}/playback_events.parquet")
+    genres = {i: set(g) for i, _, g in titles}
+    expected = {}
+    for user in range(40):
+        watched = {c for u, c in plays if u == user and c in genres}
+        scores = {c: sum(len(genres[c] & genres[w]) for w in watched) for c in genres if c not in watched}
+        best = sorted((-a, c) for c, a in scores.items() if a)[:10]
+        if best:
+            expected[user] = [(c, f"t{c}", -a) for a, c in best]
+    found = media.recommendations(Tables(spark, str(tmp_path)))
+    assert {r.user_id: [tuple(b) for b in r.best] for r in found.collect()} == expected
