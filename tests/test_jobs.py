@@ -278,3 +278,5 @@ def test_recommendations_shuffle_watched_titles_only(spark, tmp_path):
             expected[user] = [(c, f"t{c}", -a) for a, c in best]
     found = media.recommendations(Tables(spark, str(tmp_path)))
     assert {r.user_id: [tuple(b) for b in r.best] for r in found.collect()} == expected
+    maps = media.recommendation_map(spark, str(tmp_path), target=str(tmp_path / "maps")).collect()
+    assert {r.user_id: r.scores for r in maps} == {u: {c: float(a) for c, _, a in best} for u, best in expected.items()}
