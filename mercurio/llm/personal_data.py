@@ -4,7 +4,8 @@ Four strict patterns report every match that passes its check: mail addresses, I
 numbers (by their check digit) and international phone numbers.  Real texts also hold numbers and
 addresses that are written in other ways.  Three wide generators propose them, overlapping the
 strict spans; gradient-boosted trees then judge each proposal by its format and by the words before it.
-The trees learn from a sample of proposals.  A proposal is an example of personal data if it holds a
+The trees learn from all proposals but every fourth, which set the thresholds.  Proposals that look alike to the
+trees are counted and learned from once, with their number as weight.  A proposal is an example of personal data if it holds a
 strict match or there is other evidence: the check digits of an international bank account number, or a
 national phone or identity number after a word that names it.  Any other is not.  Such evidence is one of the
 features.  A threshold for each generator is set on proposals that the trees have not seen, so that at least
@@ -15,7 +16,7 @@ One scan searches the texts and stores the few spans found; the trees are fitted
 these.  The fitted trees become one column expression, so nothing is shuffled or leaves the JVM.
 
 Edge cases: a NULL text counts as empty and has no spans; repeated rows and NULL ids are searched row by
-row; a generator whose proposals in the sample set no threshold reports those with evidence.  Work grows in line with a text's length.
+row; a generator whose proposals set no threshold reports those with evidence.  Work grows in line with a text's length.
 Columns other than the two named ones play no part.
 """
 
@@ -44,8 +45,6 @@ GENERATORS = {
                       r"(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
 }
 NEEDED = {"email": "@", "phone": "+", "likely_address": "@"}
-#: Proposals that the trees are fitted on and calibrated with, at most.
-SAMPLE_ROWS = 20_000
 #: Share of true personal data that the proposals above a threshold must have.
 PRECISION = 0.98
 _CONTEXT = 24
@@ -171,22 +170,29 @@ def boosted_score(model: GBTClassificationModel, values: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
-def _teach(searched: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """The trees, and for each generator the score from which proposals count."""
+def _examples(searched: DataFrame) -> DataFrame:
+    """kind, values, label, apart, times: all proposals, counted by what the trees see; ``apart`` ones set the thresholds."""
     def examples(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(
             F.lit(kind).alias("kind"), features(kind, s).alias("values"), (_holds_strict(s) | _evident(kind, s)).cast("double").alias("label"),
-            F.xxhash64("id", s["start"], s["hit"]).alias("draw")))
+            (F.pmod(F.xxhash64("id", s["start"], s["hit"]), F.lit(4)) == 0).alias("apart")))
+
+    proposals = searched.select(F.explode(F.concat(*map(examples, GENERATORS))).alias("p")).select("p.*")
+    return proposals.groupBy("kind", "values", "label", "apart").agg(F.count(F.lit(1)).alias("times"))
 
-    sample = settled(searched.select(F.explode(F.concat(*map(examples, GENERATORS))).alias("p")).select("p.*").orderBy("draw").limit(SAMPLE_ROWS))
-    taught, kept = sample.filter(F.pmod("draw", F.lit(4)) > 0), sample.filter(F.pmod("draw", F.lit(4)) == 0)
+
+def _teach(searched: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
+    """The trees, and for each generator the score from which proposals count."""
+    examples = settled(_examples(searched))
+    taught, kept = examples.filter("not apart"), examples.filter("apart")
     if taught.select("label").distinct().count() < 2:
         return None, {}
-    model = GBTClassifier(featuresCol="vector", maxIter=10, maxDepth=3, seed=3).fit(taught.withColumn("vector", array_to_vector("values")))
-    scored = kept.select("kind", "label", F.floor(boosted_score(model, F.col("values")) * 100).alias("score"))
+    trees = GBTClassifier(featuresCol="vector", weightCol="times", maxIter=10, maxDepth=3, seed=3)
+    model = trees.fit(taught.withColumn("vector", array_to_vector("values")))
+    scored = kept.select("kind", "label", "times", F.floor(boosted_score(model, F.col("values")) * 100).alias("score"))
     thresholds: dict[str, float] = {}
     seen = dict.fromkeys(GENERATORS, (0, 0))
-    for row in scored.groupBy("kind", "score").agg(F.count("label").alias("rows"), F.sum("label").alias("true")).orderBy(F.desc("score")).collect():
+    for row in scored.groupBy("kind", "score").agg(F.sum("times").alias("rows"), F.sum(F.col("label") * F.col("times")).alias("true")).orderBy(F.desc("score")).collect():
         rows, true = seen[row.kind] = seen[row.kind][0] + row.rows, seen[row.kind][1] + row.true
         if true >= PRECISION * rows:
             thresholds[row.kind] = row.score / 100

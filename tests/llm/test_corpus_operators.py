@@ -144,6 +144,14 @@ def test_personal_data_matches_plain_patterns(spark, docs, none):
     assert personal_data.find_personal_data(docs).count() == len(ROWS) and personal_data.find_personal_data(none).count() == 0
 
 
+def test_every_proposal_is_an_example(spark):
+    # Made-up numbers, more than 20,000 of them.
+    docs = spark.range(100).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 210), i -> concat('no ', 1000000 + i * (id + 1))), ', x ') AS text")
+    searched = personal_data._searched(docs, "doc_id", "text")
+    examples = personal_data._examples(searched).groupBy("apart").sum("times").collect()
+    assert len(examples) == 2 and sum(r[1] for r in examples) == 21_000
+
+
 def test_common_national_numbers_are_personal_data(spark):
     # Made-up numbers; the account numbers are the public examples of their format.  One mail address in ten texts.
     texts = ["Pay to DE89 3704 0044 0532 0130 00 BIC", "GB29NWBK60161331926819", "DE88 3704 0044 0532 0130 00", "phone: 030 1234567", "SSN 123-45-6789",
